@@ -4,13 +4,17 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from txnlake.plans import reports
+from txnlake.plans import quality, reports
 from txnlake.plans.reference_sql import available, reference_sql
 
-JOBS = {name: getattr(reports, name) for name in available() if hasattr(reports, name)}
+JOBS = {}
+for module in (reports, quality):
+    for name in available():
+        if hasattr(module, name):
+            JOBS[name] = getattr(module, name)
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_matches_reference_sql(spark, name, sf):
     d = data_dir(sf)
