@@ -210,9 +210,20 @@ def deliver_alerts(messages: DataFrame, send, attempts: int = 3, retry_delay: fl
                 out.append((int(tid), tries, delivered, None if delivered else error))
             yield pd.DataFrame(out, columns=["transaction_id", "attempts", "delivered", "error"])
 
+    _ship_by_value()
     return messages.select("transaction_id", "message", "payload").mapInPandas(run, DELIVERY_SCHEMA)
 
 
+def _ship_by_value() -> None:
+    """Send this module's functions to executors by value, so delivery works
+    where the package is not installed on the workers."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def accept_all(transaction_id: int, message: str, payload: str) -> None:
     """A sender that accepts every alert (a dry run of delivery)."""
     json.loads(payload)

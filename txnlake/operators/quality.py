@@ -327,3 +327,51 @@ def audit_sample(df: DataFrame, n: int = 1000, newest_by=None, tie=None) -> Data
     if tie:
         order.append(F.col(tie).desc_nulls_last())
     return df.orderBy(*order).limit(n)
+
+
+def audit_bronze(bronze: DataFrame) -> DataFrame:
+    """One row: change columns present, rows, NULL ids, negative amounts, deletes, newest commit."""
+    has_cdc = "__op" in bronze.columns and "__source_ts_ms" in bronze.columns
+    return bronze.agg(
+        F.lit(has_cdc).alias("has_cdc_columns"),
+        F.count(F.lit(1)).alias("total_rows"),
+        count_if(F.col("transaction_id").isNull()).alias("null_ids"),
+        count_if(F.col("amount") < 0).alias("negative_amounts"),
+        count_if(F.col("__op") == "d").alias("delete_count"),
+        F.max("__source_ts_ms").alias("newest_commit_ms"),
+    )
+
+
+def op_distribution(bronze: DataFrame) -> DataFrame:
+    """Rows per operation code; NULL (corrupt records) is a row of its own."""
+    return bronze.groupBy(F.col("__op").alias("op")).agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def audit_silver(log: DataFrame) -> DataFrame:
+    """One row: rows, ids held by more than one row, leftover deletes, NULL risk, newest time.
+
+    Reduced per id first (partial aggregates), then once more globally.
+    """
+    per_id = log.groupBy("transaction_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        count_if(F.col("__op") == "d").alias("d"),
+        count_if(F.col("risk_score").isNull()).alias("nr"),
+        F.max("txn_timestamp").alias("newest"),
+    )
+    return per_id.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
+        count_if(F.col("transaction_id").isNotNull() & (F.col("n") > 1)).alias("repeated_ids"),
+        F.coalesce(F.sum("d"), F.lit(0)).cast("long").alias("delete_rows"),
+        F.coalesce(F.sum("nr"), F.lit(0)).cast("long").alias("null_risk"),
+        F.max("newest").alias("newest_txn"),
+    )
+
+
+def tier_distribution(log: DataFrame) -> DataFrame:
+    return log.groupBy("risk_tier").agg(F.count(F.lit(1)).alias("row_count"))
+
+
+def large_ratio(log: DataFrame) -> DataFrame:
+    """Share of large transactions among all rows; NULL when there are none."""
+    agg = log.agg(count_if(F.col("is_large_transaction")).alias("large_rows"), F.count(F.lit(1)).alias("total_rows"))
+    return agg.withColumn("large_ratio", F.try_divide(F.col("large_rows").cast("double"), F.col("total_rows")))
