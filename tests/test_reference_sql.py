@@ -4,11 +4,11 @@ import pytest
 
 from tests.compare import assert_same, duck
 from tests.conftest import data_dir
-from txnlake.plans import changes, quality, reports
+from txnlake.plans import changes, quality, reports, streams
 from txnlake.plans.reference_sql import available, reference_sql
 
 JOBS = {}
-for module in (reports, quality, changes):
+for module in (reports, quality, changes, streams):
     for name in available():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -133,7 +133,7 @@ def replay_dedup_watermark(spark: SparkSession, tables_dir: str, delay: str = "1
     root = scratch_path(spark, "replay-watermark")
     p = Pipeline(spark, root)
     _run(p.start_bronze(t.change_records_stream()))
-    stream = bronze.read_bronze_stream(spark, p.bronze_path, {"maxFilesPerTrigger": 1})
+    stream = bronze.read_bronze_stream(spark, p.bronze_path, {"maxFilesPerTrigger": 50})
     deduped = silver.drop_replays_within(stream, delay)
     q = (
         deduped.writeStream.format("parquet")

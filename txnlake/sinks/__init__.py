@@ -2,6 +2,7 @@
 
 from txnlake.sinks.tables import (
     append_batch,
+    append_batches,
     complete_versions,
     create_or_overwrite,
     read_latest,
@@ -11,6 +12,7 @@ from txnlake.sinks.tables import (
 
 __all__ = [
     "append_batch",
+    "append_batches",
     "complete_versions",
     "create_or_overwrite",
     "read_latest",

@@ -32,12 +32,32 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_by=(), forma
     )
 
 
+def append_batches(df: DataFrame, path: str, partition_by=(), format: str = "parquet") -> None:
+    """Append several batches at once; ``df`` carries a ``batch_id`` column.
+
+    Each batch id present replaces its own earlier partitions, so re-sending
+    any subset of batches leaves the table as if each was written once.
+    """
+    (
+        df.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch_id")
+        .format(format)
+        .save(path)
+    )
+
+
 def create_or_overwrite(df: DataFrame, path: str, partition_by=(), format: str = "parquet") -> None:
-    """Write a table whole (a mart rebuilt on each run)."""
-    writer = df.write.mode("overwrite").format(format)
+    """Write a table whole (a mart rebuilt on each run).
+
+    A partitioned write is rebalanced on the partition columns first: adaptive
+    execution then splits hot partitions (a busy day) and merges small ones,
+    so files are neither tiny nor one per task and partition value.
+    """
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(path)
+        df.hint("rebalance", *partition_by).write.mode("overwrite").format(format).partitionBy(*partition_by).save(path)
+    else:
+        df.write.mode("overwrite").format(format).save(path)
 
 
 def _fs(spark: SparkSession, path: str):
