@@ -236,3 +236,22 @@ def test_replays_collapse_but_distinct_changes_stay(spark):
     parsed = ch.valid_changes(ch.transaction_changes(records_df(spark, values)))
     kept = sorted(r.kafka_offset for r in cdc.drop_replays(parsed).collect())
     assert kept == [0, 2]
+
+
+def test_envelope_takes_before_for_deletes(spark):
+    # made-up connector events in the before/after envelope
+    after = {"transaction_id": 5, "account_id": 10, "amount": 10.5, "status": "completed"}
+    values = [
+        json.dumps({"before": None, "after": after, "op": "c", "source": {"ts_ms": 100, "table": "transactions", "db": "ledger"}}),
+        json.dumps({"before": after, "after": None, "op": "d", "source": {"ts_ms": 200, "table": "transactions", "db": "ledger"}}),
+        json.dumps({"schema": {}, "payload": {"before": None, "after": after, "op": "u", "source": {"ts_ms": 150}}}),
+        "{broken",
+        None,
+    ]
+    rows = ch.flatten_envelope(records_df(spark, values), "transactions").orderBy("kafka_offset").collect()
+    assert [(r.transaction_id, r["__op"], r["__source_ts_ms"], r["__deleted"], r.is_corrupt) for r in rows] == [
+        (5, "c", 100, "false", False),
+        (5, "d", 200, "true", False),
+        (5, "u", 150, "false", False),
+        (None, None, None, None, True),
+    ]

@@ -175,3 +175,53 @@ def typed_row(changes: DataFrame, table: str) -> list:
         else:
             out.append(F.col(name))
     return out
+
+
+def flatten_envelope(records: DataFrame, table: str) -> DataFrame:
+    """Flatten change events still in the capture connector's before/after envelope.
+
+    An event carries ``before``, ``after``, ``op`` and ``source`` (``ts_ms``,
+    ``table``, ``db``); the row is ``after``, or ``before`` for a delete. The
+    result has the same flat columns as an unwrapped feed: the table's fields
+    plus ``__op``, ``__source_ts_ms``, ``__table``, ``__db`` and ``__deleted``.
+    Tombstones (NULL value) are dropped; unparsable events are kept with
+    ``is_corrupt``.
+    """
+    row = T.StructType([T.StructField(n, t) for n, t in schemas.wire_fields(schemas.TABLE_FIELDS[table])])
+    envelope = T.StructType(
+        [
+            T.StructField("before", row),
+            T.StructField("after", row),
+            T.StructField("op", T.StringType()),
+            T.StructField("ts_ms", T.LongType()),
+            T.StructField(
+                "source",
+                T.StructType(
+                    [
+                        T.StructField("ts_ms", T.LongType()),
+                        T.StructField("table", T.StringType()),
+                        T.StructField("db", T.StringType()),
+                    ]
+                ),
+            ),
+        ]
+    )
+    text = F.col("value").cast("string")
+    payload = F.coalesce(F.get_json_object(text, "$.payload"), text)
+    e = F.from_json(payload, envelope)
+    op = e["op"]
+    chosen = F.when(op == "d", e["before"]).otherwise(e["after"])
+    return (
+        records.filter(F.col("value").isNotNull())
+        .select(
+            *RECORD_COLUMNS,
+            chosen.alias("_row"),
+            op.alias("__op"),
+            F.coalesce(e["source"]["ts_ms"], e["ts_ms"]).alias("__source_ts_ms"),
+            e["source"]["table"].alias("__table"),
+            e["source"]["db"].alias("__db"),
+            F.when(op.isNotNull(), F.when(op == "d", "true").otherwise("false")).alias("__deleted"),
+            F.json_object_keys(text).isNull().alias("is_corrupt"),
+        )
+        .select(*RECORD_COLUMNS, "_row.*", "__op", "__source_ts_ms", "__table", "__db", "__deleted", "is_corrupt")
+    )
