@@ -10,7 +10,7 @@ from txnlake.plans.reference_sql import available, reference_sql
 JOBS = {}
 for module in (reports, quality, changes, streams):
     for name in available():
-        if hasattr(module, name):
+        if hasattr(module, name) and name not in JOBS:
             JOBS[name] = getattr(module, name)
 
 

@@ -38,23 +38,17 @@ def payload_fingerprint(fields) -> Column:
 
 
 def drop_replays(changes: DataFrame, key: str = "transaction_id", fields=None) -> DataFrame:
-    """One row per distinct change: the copy with the smallest offset.
+    """One row per distinct change: (key, commit time, op, partition, first offset).
 
     Two changes are the same when key, commit time, op and every payload field
-    are equal. The grouping is a partial aggregate, so copies in one task are
-    collapsed before the shuffle; the chosen copy's columns travel inside the
-    aggregate, so no second pass over the changes is needed.
+    are equal; replays of a change share its partition. A hash aggregate keyed
+    on the identity keeps the smallest offset, collapsing copies inside each
+    task before the shuffle, which carries only the identity and the offset.
     """
     fields = fields or payload_columns(changes, key)
-    identity = [key, "__source_ts_ms", "__op"]
-    rest = [c for c in changes.columns if c not in identity and c not in ("kafka_offset", "kafka_partition")]
-    first = F.min(F.struct("kafka_offset", "kafka_partition", *rest)).alias("_first")
-    return (
-        changes.groupBy(*identity, payload_fingerprint(fields).alias("_fp"))
-        .agg(first)
-        .select(*identity, "_first.*")
-        .select(*changes.columns)
-    )
+    return changes.groupBy(key, "__source_ts_ms", "__op", payload_fingerprint(fields).alias("_fp"), "kafka_partition").agg(
+        F.min("kafka_offset").alias("kafka_offset")
+    ).drop("_fp")
 
 
 def payload_columns(changes: DataFrame, key: str) -> list:

@@ -118,6 +118,9 @@ def account_risk_profile(staged: DataFrame, staged_accounts: DataFrame, **join_o
 
 
 SUMMARY_KEYS = ["txn_date", "txn_type", "category", "account_type"]
+# Staged columns each mart reads.
+PROFILE_INPUT = ["account_id", "risk_score", "amount", "status", "is_international", "txn_hour", "txn_timestamp"]
+SUMMARY_INPUT = ["txn_date", "txn_type", "category", "account_id", "amount", "status", "risk_score", "is_international"]
 
 
 def transaction_summary(staged: DataFrame, staged_accounts: DataFrame, **join_options) -> DataFrame:

@@ -19,13 +19,18 @@ SALT_BUCKETS = 32
 
 
 def distinct_rows(df: DataFrame, key: str = "transaction_id") -> DataFrame:
-    """Drop exported copies: rows equal in ``key`` are identical copies.
-
-    Planned as a hash aggregate on the key, with copies in one task combined
-    before the shuffle. Apply filters before calling it; they give the same
-    answer on every copy, so the shuffle carries only the rows that survive.
+    """Drop exported copies of rows: copies are identical, so identical rows go.
+
+    ``df`` must still hold ``key`` (rows equal in the key are copies). Removing
+    identical rows plans as a hash aggregate keyed on the projected columns:
+    copies in one task are merged before the shuffle and nothing is sorted
+    (keeping the first row per key instead would need a sort-based aggregate).
+    Apply filters and projections first; they give the same answer on every
+    copy, so the shuffle carries only the surviving columns and rows.
     """
-    return df.dropDuplicates([key])
+    if key not in df.columns:
+        raise ValueError(f"{key} must be kept to tell copies apart")
+    return df.distinct()
 
 
 def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):

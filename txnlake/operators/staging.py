@@ -18,12 +18,34 @@ from txnlake.operators.relational import distinct_rows
 MAX_STAGED_AMOUNT = Decimal("1000000")
 
 
-def stage_transactions(txns: DataFrame) -> DataFrame:
+STAGED_TRANSACTION_COLUMNS = [
+    "transaction_id",
+    "account_id",
+    "txn_type",
+    "amount",
+    "merchant",
+    "category",
+    "status",
+    "risk_score",
+    "device_type",
+    "location_city",
+    "location_country",
+    "is_international",
+    "txn_timestamp",
+    "txn_date",
+    "txn_hour",
+    "day_of_week",
+]
+
+
+def stage_transactions(txns: DataFrame, columns=None) -> DataFrame:
     """One row per valid transaction (copies counted once).
 
     Keeps rows with both ids and ``0 < amount < 1,000,000``; fills merchant,
     city, device, country and category; lower-cases category and status; adds
-    the timestamp's date, hour and weekday (Sunday 0).
+    the timestamp's date, hour and weekday (Sunday 0). ``columns`` narrows the
+    view to what a consumer reads, before copies are removed, so the shuffle
+    that removes them carries only those columns.
     """
     valid = txns.filter(
         F.col("transaction_id").isNotNull()
@@ -32,24 +54,28 @@ def stage_transactions(txns: DataFrame) -> DataFrame:
         & (F.col("amount") < F.lit(MAX_STAGED_AMOUNT))
     )
     ts = F.col("created_at")
-    return distinct_rows(valid).select(
-        "transaction_id",
-        "account_id",
-        "txn_type",
-        F.round("amount", 2).cast("decimal(15,2)").alias("amount"),
-        F.coalesce("merchant", F.lit("Unknown")).alias("merchant"),
-        F.lower(F.coalesce("category", F.lit("uncategorized"))).alias("category"),
-        F.lower("status").alias("status"),
-        F.round("risk_score", 3).cast("decimal(4,3)").alias("risk_score"),
-        F.coalesce("device_type", F.lit("unknown")).alias("device_type"),
-        F.coalesce("location_city", F.lit("Unknown")).alias("location_city"),
-        F.coalesce("location_country", F.lit("USA")).alias("location_country"),
-        "is_international",
-        ts.alias("txn_timestamp"),
-        F.to_date(ts).alias("txn_date"),
-        F.hour(ts).alias("txn_hour"),
-        day_of_week(ts).alias("day_of_week"),
-    )
+    exprs = {
+        "transaction_id": F.col("transaction_id"),
+        "account_id": F.col("account_id"),
+        "txn_type": F.col("txn_type"),
+        "amount": F.round("amount", 2).cast("decimal(15,2)"),
+        "merchant": F.coalesce("merchant", F.lit("Unknown")),
+        "category": F.lower(F.coalesce("category", F.lit("uncategorized"))),
+        "status": F.lower("status"),
+        "risk_score": F.round("risk_score", 3).cast("decimal(4,3)"),
+        "device_type": F.coalesce("device_type", F.lit("unknown")),
+        "location_city": F.coalesce("location_city", F.lit("Unknown")),
+        "location_country": F.coalesce("location_country", F.lit("USA")),
+        "is_international": F.col("is_international"),
+        "txn_timestamp": ts,
+        "txn_date": F.to_date(ts),
+        "txn_hour": F.hour(ts),
+        "day_of_week": day_of_week(ts),
+    }
+    wanted = STAGED_TRANSACTION_COLUMNS if columns is None else ["transaction_id"] + [
+        c for c in STAGED_TRANSACTION_COLUMNS if c in columns and c != "transaction_id"
+    ]
+    return distinct_rows(valid.select([exprs[c].alias(c) for c in wanted]))
 
 
 def stage_accounts(accounts: DataFrame) -> DataFrame:

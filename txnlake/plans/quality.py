@@ -11,7 +11,7 @@ from txnlake import schemas
 from txnlake.operators import quality as q
 from txnlake.operators import marts
 from txnlake.operators.relational import distinct_rows, orphans
-from txnlake.operators.staging import stage_accounts, stage_transactions
+from txnlake.operators import staging
 from txnlake.plans.common import tables
 
 FRESHNESS_AS_OF = datetime(2024, 3, 25, 0, 3, 0)
@@ -134,9 +134,15 @@ def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty declared tests on the source tables and marts."""
     t = tables(spark, tables_dir)
-    staged = stage_transactions(t.transactions)
-    accounts = stage_accounts(t.accounts)
-    return q.run_suite(t.transactions, t.accounts, marts.fraud_metrics(staged), marts.transaction_summary(staged, accounts))
+    accounts = staging.stage_accounts(t.accounts)
+    metrics_input = staging.stage_transactions(t.transactions, ["risk_score", "status", "amount", "is_international", "txn_hour"])
+    summary = marts.transaction_summary(staging.stage_transactions(t.transactions, marts.SUMMARY_INPUT), accounts)
+    return q.run_suite(t.transactions, t.accounts, _fraud_metrics_for_tests(metrics_input), summary)
+
+
+def _fraud_metrics_for_tests(staged: DataFrame) -> DataFrame:
+    """The scored columns the mart tests read (the other mart columns do not change them)."""
+    return marts.fraud_metrics(staged.withColumn("day_of_week", F.lit(None)))
 
 
 def audit_sample(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:

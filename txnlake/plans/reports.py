@@ -33,11 +33,15 @@ def mart_fraud_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_account_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.account_risk_profile(stage_transactions(spark, tables_dir), stage_accounts(spark, tables_dir))
+    t = tables(spark, tables_dir)
+    staged = _stage_transactions(t.transactions, marts.PROFILE_INPUT)
+    return marts.account_risk_profile(staged, _stage_accounts(t.accounts))
 
 
 def mart_transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.transaction_summary(stage_transactions(spark, tables_dir), stage_accounts(spark, tables_dir))
+    t = tables(spark, tables_dir)
+    staged = _stage_transactions(t.transactions, marts.SUMMARY_INPUT)
+    return marts.transaction_summary(staged, _stage_accounts(t.accounts))
 
 
 def transactions_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:

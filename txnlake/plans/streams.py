@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from txnlake.operators import alerts as al
 from txnlake.operators import cdc, marts, quality
-from txnlake.operators.staging import stage_accounts, stage_transactions
+from txnlake.operators import staging
 from txnlake.plans.common import tables
 from txnlake.session import scratch_path
 from txnlake.sinks import create_or_overwrite
@@ -148,8 +148,8 @@ def replay_dedup_watermark(spark: SparkSession, tables_dir: str, delay: str = "1
 def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Register the staging views and rebuild the three mart tables; one row per model."""
     t = tables(spark, tables_dir)
-    stage_transactions(t.transactions).createOrReplaceTempView("stg_transactions")
-    stage_accounts(t.accounts).createOrReplaceTempView("stg_accounts")
+    staging.stage_transactions(t.transactions).createOrReplaceTempView("stg_transactions")
+    staging.stage_accounts(t.accounts).createOrReplaceTempView("stg_accounts")
     staged, accounts = spark.table("stg_transactions"), spark.table("stg_accounts")
     root = scratch_path(spark, "models")
     built = {

@@ -50,8 +50,14 @@ def log_rows(changes: DataFrame, now=None) -> DataFrame:
 
 
 def silver_log_batch(bronze: DataFrame, now=None) -> DataFrame:
-    """The whole change log computed in one batch job from all of Bronze."""
-    return log_rows(log_candidates(bronze).dropDuplicates(REPLAY_KEY), now)
+    """The whole change log computed in one batch job from all of Bronze.
+
+    The log keeps exactly the change's identity columns (id, commit time, op
+    and payload), so removing identical rows of that projection is replay
+    removal; it runs as a hash aggregate.
+    """
+    candidates = cdc.filter_ops(bronze, cdc.LOG_OPS).filter(F.col("amount") > 0)
+    return log_rows(candidates.select([n for n, _ in TXN_WIRE_FIELDS] + ["__op", "__source_ts_ms"]).distinct(), now)
 
 
 def start_silver_log(bronze_stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
