@@ -28,28 +28,34 @@ def _run(q) -> None:
     _raise_if_failed(q)
 
 
+# One lake per session and export folder: every call brings it up to date with
+# the input (each stage processes only what its checkpoint has not seen) and
+# then reads the table asked for, as jobs on a deployed lake would.
+_LAKES = {}
+
+
+def lake(spark: SparkSession, tables_dir: str) -> Pipeline:
+    """The session's pipeline over ``tables_dir``, caught up with its change topic."""
+    key = (spark.sparkContext.applicationId, tables_dir)
+    p = _LAKES.get(key)
+    if p is None:
+        p = _LAKES[key] = Pipeline(spark, scratch_path(spark, "lake"))
+    p.run_available(tables(spark, tables_dir).change_records_stream())
+    return p
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transactions change topic ingested as a stream into the raw change table."""
-    t = tables(spark, tables_dir)
-    p = Pipeline(spark, scratch_path(spark, "bronze-ingest"))
-    _run(p.start_bronze(t.change_records_stream()))
-    return p.bronze()
+    return lake(spark, tables_dir).bronze()
 
 
 def silver_log_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw changes streamed into the cleaned, enriched, replay-free change log."""
-    t = tables(spark, tables_dir)
-    p = Pipeline(spark, scratch_path(spark, "silver-log"))
-    _run(p.start_bronze(t.change_records_stream()))
-    _run(p.start_silver())
-    return p.log()
+    return lake(spark, tables_dir).log()
 
 
 def _gold(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
-    t = tables(spark, tables_dir)
-    p = Pipeline(spark, scratch_path(spark, "gold"), gold_tables=[table])
-    p.run_available(t.change_records_stream())
-    return p.gold(table)
+    return lake(spark, tables_dir).gold(table)
 
 
 def gold_fraud_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,6 +37,14 @@ def read_table_stream(
     return reader.load(path)
 
 
+def spread(df: DataFrame, min_partitions: int = None) -> DataFrame:
+    """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the
+    cluster's parallelism) when its scan yields fewer; large inputs already
+    have many splits and are returned unchanged, with no shuffle added."""
+    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def export_path(base_dir: str, table: str) -> str:
     """Path of one table in an export folder holding ``<name>.parquet`` files."""
     return f"{base_dir.rstrip('/')}/{EXPORT_NAMES.get(table, table)}.parquet"
@@ -71,9 +79,12 @@ class SourceTables:
 
     @property
     def change_records(self) -> DataFrame:
-        return read_table(self.spark, export_path(self.base_dir, "cdc_messages")).select(
+        """Change records; parsing them is CPU-heavy, so a scan that yields fewer
+        tasks than there are cores (one small file) is spread first."""
+        records = read_table(self.spark, export_path(self.base_dir, "cdc_messages")).select(
             schemas.CHANGE_RECORD_SCHEMA.fieldNames()
         )
+        return spread(records)
 
     def change_records_stream(self, options=None) -> DataFrame:
         """The exported change topics replayed as a file stream, oldest files first."""
