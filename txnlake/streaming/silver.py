@@ -20,7 +20,7 @@ from txnlake.functions import parse_utc
 from txnlake.operators import cdc
 from txnlake.operators.cleaning import clean_stream_rows, enrich
 from txnlake.operators.evolution import with_defaults
-from txnlake.operators.relational import distinct_rows
+from txnlake.operators.relational import distinct_rows, join_dimension
 from txnlake.sinks import read_latest, write_version
 from txnlake.streaming.bronze import TXN_WIRE_FIELDS, _with_trigger
 
@@ -139,13 +139,20 @@ def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge changes into stored state rows (delete markers included).
 
     Per id the row with the greatest (commit time, offset) wins, so an older
-    change never replaces a newer one, whatever order batches arrive in.
+    change never replaces a newer one, whatever order batches arrive in. Only
+    ids touched by the changes are re-ranked; every other stored row passes
+    through untouched (an anti join on the touched ids, broadcast when their
+    number is bounded), so a small batch does not re-sort the whole state.
     """
     incoming = change_state_rows(changes)
-    both = state.select(*TXN_FIELDS, *STATE_EXTRA).unionByName(incoming)
-    return cdc.latest_per_key(both, "transaction_id", [c for c in TXN_FIELDS + STATE_EXTRA if c != "transaction_id"]).select(
-        *TXN_FIELDS, *STATE_EXTRA
-    )
+    touched = incoming.select("transaction_id").distinct()
+    stored = state.select(*TXN_FIELDS, *STATE_EXTRA)
+    untouched = join_dimension(stored, touched, "transaction_id", "left_anti")
+    affected = join_dimension(stored, touched, "transaction_id", "left_semi")
+    ranked = cdc.latest_per_key(
+        affected.unionByName(incoming), "transaction_id", [c for c in TXN_FIELDS + STATE_EXTRA if c != "transaction_id"]
+    ).select(*TXN_FIELDS, *STATE_EXTRA)
+    return untouched.unionByName(ranked)
 
 
 def visible_rows(state: DataFrame, now=None) -> DataFrame:
