@@ -110,11 +110,21 @@ def test_repeated_batch_id_replaces(spark):
     assert spark.read.parquet(path).count() == 4
 
 
+def test_unusable_newest_change_shows_the_start_row(spark):
+    start = txns_df(spark, [txn(1, status="completed")])
+    parse = lambda vals: ch.valid_changes(ch.transaction_changes(records_df(spark, vals)))
+    path = tempfile.mkdtemp(prefix="current-") + "/state"
+    silver.backfill_silver_current(spark, start, parse([change(1, "u", 1000, status="flagged")]), path, 1)
+    later = silver.backfill_silver_current(spark, start, parse([change(1, "u", 2000, created_at="")]), path, 2)
+    assert [r.status for r in later.collect()] == ["completed"]
+
+
 def test_incremental_state_equals_full_backfill(spark):
     start = txns_df(spark, [txn(1), txn(2), txn(3, ts=None)])
     first = [change(1, "u", 1000, status="flagged"), change(4, "c", 1000)]
     second = [json.dumps({"transaction_id": 2, "__op": "d", "__source_ts_ms": 3000}),
-              change(2, "u", 2000, status="reversed"), change(1, "u", 500, status="pending")]
+              change(2, "u", 2000, status="reversed"), change(1, "u", 500, status="pending"),
+              change(4, "u", 4000, status="flagged", created_at="yesterday")]
     parse = lambda vals: ch.valid_changes(ch.transaction_changes(records_df(spark, vals)))
     path = tempfile.mkdtemp(prefix="current-") + "/state"
     silver.backfill_silver_current(spark, start, parse(first), path, 1)
@@ -123,4 +133,5 @@ def test_incremental_state_equals_full_backfill(spark):
     cols = [c for c in silver.CURRENT_COLUMNS if c != "processed_at"]
     assert _rows(incremental, cols) == _rows(full, cols)
     got = {r.transaction_id: r.status for r in full.collect()}
-    assert got == {1: "flagged", 4: "completed"}
+    # 4's newest change has no usable time and 4 has no pre-capture row: it is absent
+    assert got == {1: "flagged"}

@@ -100,10 +100,12 @@ def large_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_current_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current cleaned state of every live transaction: start table plus all changes."""
-    t = tables(spark, tables_dir)
-    changes = ch.valid_changes(ch.transaction_changes(t.change_records))
-    return silver.backfill_silver_current(spark, t.transactions, changes, scratch_path(spark, "silver-current"), 1)
+    """Current cleaned state of every live transaction: the pre-capture table
+    plus every captured change, brought up to date with the change topic."""
+    p = lake(spark, tables_dir)
+    txns = tables(spark, tables_dir).transactions
+    _run(p.start_current(txns))
+    return p.current(txns)
 
 
 def gold_over_current(spark: SparkSession, tables_dir: str) -> DataFrame:

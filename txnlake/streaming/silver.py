@@ -21,7 +21,7 @@ from txnlake.operators import cdc
 from txnlake.operators.cleaning import clean_stream_rows, enrich
 from txnlake.operators.evolution import with_defaults
 from txnlake.operators.relational import distinct_rows, join_dimension
-from txnlake.sinks import read_latest, write_version
+from txnlake.sinks import complete_versions, read_latest, write_version
 from txnlake.streaming.bronze import TXN_WIRE_FIELDS, _with_trigger
 
 LOG_COLUMNS = (
@@ -107,12 +107,13 @@ CURRENT_COLUMNS = (
        "txn_date", "is_after_hours", "is_weekend", "processed_at"]
 )
 STATE_EXTRA = ["device_fingerprint", "txn_channel", "__op", "__source_ts_ms", "kafka_offset"]
+# State op of a newest change whose time does not parse: the pre-capture row shows through.
+UNUSABLE = "_unusable"
 
 
-def _state_rows(txns: DataFrame) -> DataFrame:
-    """The start table as state rows: older than every change (no version)."""
-    base = distinct_rows(txns)
-    return base.select(
+def _start_rows(txns: DataFrame) -> DataFrame:
+    """The pre-capture table as state rows: older than every change (no version)."""
+    return distinct_rows(txns).select(
         *TXN_FIELDS,
         F.lit(None).cast("string").alias("device_fingerprint"),
         F.lit("app").alias("txn_channel"),
@@ -122,21 +123,48 @@ def _state_rows(txns: DataFrame) -> DataFrame:
     )
 
 
+def changes_from_bronze(bronze_rows: DataFrame) -> DataFrame:
+    """Bronze rows as parsed changes, with the evolved fields read from the kept message text."""
+    keys = F.json_object_keys("row_json")
+    evolved = F.from_json("row_json", "device_fingerprint string, txn_channel string")
+    return (
+        bronze_rows.filter(~F.col("is_corrupt"))
+        .withColumn(
+            "row_json",
+            F.when(
+                F.coalesce(F.array_contains(F.json_object_keys("raw_json"), "payload"), F.lit(False)),
+                F.get_json_object("raw_json", "$.payload"),
+            ).otherwise(F.col("raw_json")),
+        )
+        .withColumn("row_keys", keys)
+        .withColumn("_ev", evolved)
+        .withColumn("device_fingerprint", F.col("_ev.device_fingerprint"))
+        .withColumn("txn_channel", F.col("_ev.txn_channel"))
+        .drop("_ev")
+    )
+
+
 def change_state_rows(changes: DataFrame) -> DataFrame:
-    """The newest change per transaction, as state rows; a newest change whose
-    time does not parse is left out, so the stored row stays."""
+    """The newest change per transaction as a state row.
+
+    A newest non-delete change whose time does not parse becomes an
+    ``_unusable`` marker: it still outranks older changes, and the pre-capture
+    row (if any) is what shows.
+    """
     latest = cdc.latest_per_key(
         cdc.filter_ops(changes, cdc.ALL_OPS),
         "transaction_id",
         ["__op"] + [n for n in TXN_FIELDS if n != "transaction_id"] + ["device_fingerprint", "txn_channel", "row_keys"],
     )
     latest = with_defaults(latest, {"txn_channel": "app"}).withColumn("created_at", parse_utc("created_at"))
-    usable = (F.col("__op") == "d") | F.col("created_at").isNotNull()
-    return latest.filter(usable).select(*TXN_FIELDS, *STATE_EXTRA)
+    unusable = (F.col("__op") != "d") & F.col("created_at").isNull()
+    return latest.withColumn("__op", F.when(unusable, F.lit(UNUSABLE)).otherwise(F.col("__op"))).select(
+        *TXN_FIELDS, *STATE_EXTRA
+    )
 
 
 def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge changes into stored state rows (delete markers included).
+    """Merge changes into stored state rows (delete and unusable markers included).
 
     Per id the row with the greatest (commit time, offset) wins, so an older
     change never replaces a newer one, whatever order batches arrive in. Only
@@ -155,9 +183,16 @@ def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
     return untouched.unionByName(ranked)
 
 
-def visible_rows(state: DataFrame, now=None) -> DataFrame:
-    """Live rows of the state, cleaned and enriched (delete markers hidden)."""
-    live = state.filter((F.col("__op") != "d") & F.col("created_at").isNotNull())
+def visible_rows(state: DataFrame, txns: DataFrame, now=None) -> DataFrame:
+    """Live rows of the state, cleaned and enriched; markers hidden.
+
+    Ids whose newest change was unusable show their pre-capture row. Rows
+    without a time are dropped; NULL amount and risk become 0.
+    """
+    shown = state.filter(~F.col("__op").isin("d", UNUSABLE))
+    fallback_ids = state.filter(F.col("__op") == UNUSABLE).select("transaction_id")
+    fallback = join_dimension(_start_rows(txns), fallback_ids, "transaction_id", "left_semi")
+    live = shown.select(*TXN_FIELDS, *STATE_EXTRA).unionByName(fallback).filter(F.col("created_at").isNotNull())
     cleaned = live.withColumns(
         {
             "txn_timestamp": F.col("created_at"),
@@ -169,18 +204,46 @@ def visible_rows(state: DataFrame, now=None) -> DataFrame:
     return enrich(cleaned, now=stamp, weekend=True).select(CURRENT_COLUMNS)
 
 
-def backfill_silver_current(spark: SparkSession, txns: DataFrame, changes: DataFrame, path: str, version: int) -> DataFrame:
-    """Create or advance ``silver_current``: merge changes into the newest stored
-    version (or the start table on the first run) and write the next version.
+def _state_before(spark: SparkSession, path: str, version: int):
+    earlier = [v for v in complete_versions(spark, path) if v < version]
+    return None if not earlier else spark.read.parquet(f"{path.rstrip('/')}/v={earlier[-1]:012d}").drop("txn_date")
 
-    The state table keeps delete markers and change versions and is partitioned
-    by ``txn_date`` (markers fall in the NULL partition). Returns the live rows.
-    """
-    previous = read_latest(spark, path)
-    state = _state_rows(txns) if previous is None else previous
+
+def advance_state(spark: SparkSession, txns: DataFrame, changes: DataFrame, path: str, version: int) -> None:
+    """Write state ``version`` = the newest earlier version (or the pre-capture
+    table) merged with ``changes``. Rewriting the same version (a retried batch)
+    gives the same table, and never touches the version it reads."""
+    previous = _state_before(spark, path, version)
+    state = _start_rows(txns) if previous is None else previous
     merged = merge_state(state, changes).withColumn("txn_date", F.to_date("created_at"))
     write_version(merged, path, version, partition_by=["txn_date"])
-    return visible_rows(read_latest(spark, path).drop("txn_date"))
+
+
+def read_current(spark: SparkSession, path: str, txns: DataFrame):
+    """Live rows of the newest complete state version (``None`` before the first)."""
+    state = read_latest(spark, path)
+    return None if state is None else visible_rows(state.drop("txn_date"), txns)
+
+
+def backfill_silver_current(spark: SparkSession, txns: DataFrame, changes: DataFrame, path: str, version: int) -> DataFrame:
+    """Create or advance ``silver_current`` in one batch job and return its live rows.
+
+    The state keeps delete and unusable markers with their change versions and
+    is partitioned by ``txn_date`` (markers without a time fall in the NULL
+    partition).
+    """
+    advance_state(spark, txns, changes, path, version)
+    return read_current(spark, path, txns)
+
+
+def start_current_state(bronze_stream: DataFrame, txns: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
+    """Keep ``silver_current`` up to date from the Bronze stream, one version per batch."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        advance_state(batch.sparkSession, txns, changes_from_bronze(batch), path, batch_id + 1)
+
+    writer = bronze_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return _with_trigger(writer, trigger).start()
 
 
 def drop_replays_within(changes_stream: DataFrame, delay: str = "10 minutes") -> DataFrame:
