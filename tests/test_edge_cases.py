@@ -255,3 +255,29 @@ def test_envelope_takes_before_for_deletes(spark):
         (5, "u", 150, "false", False),
         (None, None, None, None, True),
     ]
+
+
+def test_capture_lag_percentiles_match_brute_force(spark):
+    import numpy as np
+
+    from tests.conftest import data_dir
+    from txnlake.plans import changes as change_jobs
+
+    got = {(r.table_name, r.commit_hour): r for r in change_jobs.capture_lag(spark, data_dir("sf0.001")).collect()}
+    records = ch.with_row_json(ch.route_changes(spark.read.parquet(f"{data_dir('sf0.001')}/cdc_messages.parquet")))
+    rows = records.filter(~F.col("is_corrupt")).select(
+        "table_name", "kafka_ts", F.get_json_object("row_json", "$.__source_ts_ms").cast("long").alias("ms")
+    ).collect()
+    groups = {}
+    for r in rows:
+        lag = (r.kafka_ts - dt.datetime(1970, 1, 1)).total_seconds() - r.ms / 1000
+        hour = dt.datetime.fromtimestamp(r.ms // 3_600_000 * 3600, dt.timezone.utc).replace(tzinfo=None)
+        groups.setdefault((r.table_name, hour), []).append(lag)
+    assert set(groups) == set(got)
+    for key, lags in groups.items():
+        lags = np.sort(np.array(lags))
+        assert got[key].records == len(lags)
+        assert abs(got[key].max_lag_seconds - lags[-1]) < 1e-3
+        # the reported median is a value whose rank is within one of the true median's
+        rank = np.searchsorted(lags, got[key].median_lag_seconds - 1e-6)
+        assert abs(rank - (len(lags) - 1) / 2) <= 1

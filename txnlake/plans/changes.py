@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import schemas
-from txnlake.operators import cdc, cleaning, evolution
+from txnlake.operators import activity, cdc, cleaning, evolution
 from txnlake.operators.relational import distinct_rows
 from txnlake.plans.common import tables
 from txnlake.session import scratch_path
@@ -150,3 +150,11 @@ def enrich_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "transaction_id", "risk_tier", "is_large_transaction", "txn_hour", "txn_date", "day_of_week", "is_weekend", "is_after_hours"
     )
+
+
+def capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from commit to broker per subscribed table and commit hour."""
+    routed = ch.with_row_json(ch.route_changes(_records(spark, tables_dir).filter(F.col("value").isNotNull())))
+    meta = F.from_json("row_json", "__source_ts_ms long")
+    parsed = routed.filter(~F.col("is_corrupt")).withColumn("__source_ts_ms", meta["__source_ts_ms"])
+    return activity.capture_lag(parsed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlake.operators import alerts as al
-from txnlake.operators import marts, metrics
+from txnlake.operators import activity, marts, metrics
 from txnlake.operators.relational import distinct_rows, with_account
 from txnlake.operators.staging import stage_accounts as _stage_accounts
 from txnlake.operators.staging import stage_transactions as _stage_transactions
@@ -141,3 +141,15 @@ def silence_monitor(spark, tables_dir) -> DataFrame:
 def null_rate_monitor(spark, tables_dir) -> DataFrame:
     txns = tables(spark, tables_dir).transactions
     return al.null_rate_monitor(txns, newest_plus(txns, LIVE_CLOCK_LAG_SECONDS))
+
+
+def payment_account_flows(spark, tables_dir) -> DataFrame:
+    """Money sent and received per account, from the payments table."""
+    t = tables(spark, tables_dir)
+    return activity.payment_flows(t.payments, t.accounts)
+
+
+def alert_flag_overlap(spark, tables_dir) -> DataFrame:
+    """How often each alert clause catches a transaction that carries a fraud flag."""
+    t = tables(spark, tables_dir)
+    return activity.alert_flag_overlap(t.transactions, t.fraud_flags)
