@@ -4,7 +4,6 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
-import pytest
 from pyspark.sql import functions as F
 
 from txnlake import schemas
@@ -174,10 +173,6 @@ def test_delivery_retries_and_reports_failures(spark):
     assert not out[2].delivered and out[2].attempts == 3 and "refused" in out[2].error
 
 
-def record(spark_rows):
-    return spark_rows
-
-
 def records_df(spark, values, topic="corebank.public.transactions"):
     rows = [
         (topic, 0, i, dt.datetime(2024, 3, 26, 0, 0, i), b"{}", None if v is None else v.encode("utf-8"))

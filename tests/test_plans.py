@@ -1,8 +1,9 @@
 """Physical plans: filters reach the scan, no cartesian products, Python only for delivery,
 and the skew-safe join paths agree with a plain join."""
 
+import contextlib
 import datetime as dt
-from decimal import Decimal as D
+import io
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,7 +18,10 @@ START, END = dt.datetime(2024, 3, 1), dt.datetime(2024, 3, 8)
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_range_filter_and_columns_reach_the_scan(spark):

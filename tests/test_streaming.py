@@ -1,6 +1,5 @@
 """Streams give the batch answer however the input is split, and survive restarts."""
 
-import datetime as dt
 import json
 import tempfile
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake import schemas
-from txnlake.operators.relational import broadcast_if_small, count_if, distinct_rows, join_dimension
+from txnlake.operators.relational import broadcast_if_small, count_if, join_dimension
 
 # ---------------------------------------------------------------- row checks
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.operators import alerts as al
-from txnlake.operators import cdc, marts, quality
+from txnlake.operators import marts, quality
 from txnlake.operators import staging
 from txnlake.plans.common import tables
 from txnlake.session import scratch_path

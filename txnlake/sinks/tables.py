@@ -60,7 +60,8 @@ def create_or_overwrite(df: DataFrame, path: str, partition_by=(), format: str =
         df.write.mode("overwrite").format(format).save(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
@@ -68,7 +69,7 @@ def _fs(spark: SparkSession, path: str):
 
 def complete_versions(spark: SparkSession, table_path: str) -> list:
     """Numbers of the versions whose write committed (they hold ``_SUCCESS``)."""
-    fs, root = _fs(spark, table_path)
+    fs, root = filesystem(spark, table_path)
     if not fs.exists(root):
         return []
     out = []

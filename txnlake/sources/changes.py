@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake import schemas
-from txnlake.functions import parse_utc
 
 RECORD_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts"]
 
@@ -166,17 +165,6 @@ def valid_changes(changes: DataFrame) -> DataFrame:
     return changes.filter(~F.col("is_corrupt"))
 
 
-def typed_row(changes: DataFrame, table: str) -> list:
-    """Column expressions giving the table's declared types (timestamps parsed as UTC)."""
-    out = []
-    for name, dtype in schemas.TABLE_FIELDS[table]:
-        if isinstance(dtype, T.TimestampType):
-            out.append(parse_utc(name).alias(name))
-        else:
-            out.append(F.col(name))
-    return out
-
-
 def flatten_envelope(records: DataFrame, table: str) -> DataFrame:
     """Flatten change events still in the capture connector's before/after envelope.
 
