@@ -211,6 +211,12 @@ def split_valid(checked: DataFrame):
 
 
 def write_split(checked: DataFrame, valid_path: str, rejected_path: str, format: str = "parquet") -> None:
+    """Write valid rows and rejected rows (with their reasons) to two tables.
+
+    The check is computed once and cut from its lineage with a reliable
+    checkpoint, so the two writes do not repeat the joins and aggregates.
+    """
+    checked = checked.checkpoint(eager=True)
     valid, rejected = split_valid(checked)
     valid.write.mode("overwrite").format(format).save(valid_path)
     rejected.write.mode("overwrite").format(format).save(rejected_path)

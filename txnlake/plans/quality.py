@@ -13,6 +13,7 @@ from txnlake.operators import marts
 from txnlake.operators.relational import distinct_rows, orphans
 from txnlake.operators import staging
 from txnlake.plans.common import tables
+from txnlake.session import scratch_path
 
 FRESHNESS_AS_OF = datetime(2024, 3, 25, 0, 3, 0)
 
@@ -90,24 +91,31 @@ def _parents(t):
     return {"accounts": t.accounts, "transactions": t.transactions}
 
 
+def _split(spark: SparkSession, table: str, checked: DataFrame) -> DataFrame:
+    """Write valid and rejected rows apart; return both, read back."""
+    root = scratch_path(spark, f"constraints-{table}")
+    q.write_split(checked, f"{root}/valid", f"{root}/rejected")
+    return spark.read.parquet(f"{root}/valid").unionByName(spark.read.parquet(f"{root}/rejected"))
+
+
 def check_constraints_txns(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    return q.check_constraints(t.transactions, "transactions", _parents(t))
+    return _split(spark, "txns", q.check_constraints(t.transactions, "transactions", _parents(t)))
 
 
 def check_constraints_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    return q.check_constraints(t.accounts, "accounts", _parents(t))
+    return _split(spark, "accounts", q.check_constraints(t.accounts, "accounts", _parents(t)))
 
 
 def check_constraints_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    return q.check_constraints(t.payments, "payments", _parents(t))
+    return _split(spark, "payments", q.check_constraints(t.payments, "payments", _parents(t)))
 
 
 def check_constraints_fraud_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
-    return q.check_constraints(t.fraud_flags, "fraud_flags", _parents(t))
+    return _split(spark, "fraud_flags", q.check_constraints(t.fraud_flags, "fraud_flags", _parents(t)))
 
 
 def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:

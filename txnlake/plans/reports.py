@@ -19,29 +19,43 @@ from txnlake.plans.common import (
 )
 from pyspark.sql import functions as F
 
+from txnlake.session import scratch_path
+from txnlake.sinks import create_or_overwrite
+
 
 def stage_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stage_transactions(tables(spark, tables_dir).transactions)
+    """The staging view of transactions, registered as ``stg_transactions``."""
+    _stage_transactions(tables(spark, tables_dir).transactions).createOrReplaceTempView("stg_transactions")
+    return spark.table("stg_transactions")
 
 
 def stage_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _stage_accounts(tables(spark, tables_dir).accounts)
+    """The staging view of accounts, registered as ``stg_accounts``."""
+    _stage_accounts(tables(spark, tables_dir).accounts).createOrReplaceTempView("stg_accounts")
+    return spark.table("stg_accounts")
+
+
+def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Rebuild a mart as a table (whole, on every run) and read it back."""
+    path = scratch_path(spark, name)
+    create_or_overwrite(df, path)
+    return spark.read.parquet(path)
 
 
 def mart_fraud_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return marts.fraud_metrics(stage_transactions(spark, tables_dir))
+    return _publish(spark, "mart_fraud_metrics", marts.fraud_metrics(stage_transactions(spark, tables_dir)))
 
 
 def mart_account_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     staged = _stage_transactions(t.transactions, marts.PROFILE_INPUT)
-    return marts.account_risk_profile(staged, _stage_accounts(t.accounts))
+    return _publish(spark, "mart_account_risk_profile", marts.account_risk_profile(staged, _stage_accounts(t.accounts)))
 
 
 def mart_transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     staged = _stage_transactions(t.transactions, marts.SUMMARY_INPUT)
-    return marts.transaction_summary(staged, _stage_accounts(t.accounts))
+    return _publish(spark, "mart_transaction_summary", marts.transaction_summary(staged, _stage_accounts(t.accounts)))
 
 
 def transactions_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:
