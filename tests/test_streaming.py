@@ -134,3 +134,16 @@ def test_incremental_state_equals_full_backfill(spark):
     got = {r.transaction_id: r.status for r in full.collect()}
     # 4's newest change has no usable time and 4 has no pre-capture row: it is absent
     assert got == {1: "flagged"}
+
+
+def test_gold_partials_and_compaction_equal_batch(spark):
+    log = silver.silver_log_batch(bronze.bronze_rows(SourceTables(spark, data_dir("sf0.001")).change_records))
+    pieces = log.randomSplit([1.0] * 5, seed=7)
+    root = tempfile.mkdtemp(prefix="gold-")
+    paths = {t: f"{root}/{t}" for t in gold.GOLD_TABLES}
+    for batch_id, piece in enumerate(pieces):
+        gold.update_gold(spark, piece, batch_id, paths, compact_every=2)
+    gold.update_gold(spark, pieces[3], 3, paths, compact_every=2)  # batch 3 retried
+    for table in gold.GOLD_TABLES:
+        got = gold.read_gold(spark, paths[table], table).drop("processed_at")
+        assert _rows(got) == _rows(gold.gold_batch(log, table).drop("processed_at")), table
