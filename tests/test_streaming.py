@@ -147,3 +147,22 @@ def test_gold_partials_and_compaction_equal_batch(spark):
     for table in gold.GOLD_TABLES:
         got = gold.read_gold(spark, paths[table], table).drop("processed_at")
         assert _rows(got) == _rows(gold.gold_batch(log, table).drop("processed_at")), table
+
+
+def test_alert_stream_restart_alerts_once(spark):
+    from tests.test_edge_cases import accounts_df
+    from txnlake.operators.alerts import accept_all
+    from txnlake.streaming import alerts as alert_stage
+
+    root = tempfile.mkdtemp(prefix="alerts-")
+    txns_df(spark, [txn(1, risk="0.950"), txn(2), txn(1, risk="0.950")]).write.parquet(f"{root}/in/a")
+    stream = lambda: spark.readStream.schema(schemas.TRANSACTIONS_SCHEMA).parquet(f"{root}/in/*")
+    accounts = accounts_df(spark, [10])
+    for _ in range(2):  # the second run restarts from the checkpoint
+        alert_stage.start_alerts(stream(), accounts, f"{root}/out", f"{root}/cp", send=accept_all,
+                                 monitored=txns_df(spark, [txn(1)])).awaitTermination()
+    txns_df(spark, [txn(1, risk="0.950"), txn(3, status="flagged")]).write.parquet(f"{root}/in/b")  # a re-read of 1
+    alert_stage.start_alerts(stream(), accounts, f"{root}/out", f"{root}/cp", send=accept_all).awaitTermination()
+    assert sorted(r.transaction_id for r in alert_stage.read_alerts(spark, f"{root}/out").collect()) == [1, 3]
+    assert spark.read.parquet(f"{root}/out/deliveries").filter("delivered").count() == 2
+    assert spark.read.parquet(f"{root}/out/monitors").count() == 2
