@@ -13,12 +13,13 @@ import time
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from txnlake.functions import after, decimal_lit, flag, is_status
 from txnlake.operators.relational import count_if, distinct_rows, with_account
+from txnlake.session import checkpoint_root
 
 ALERT_RISK = Decimal("0.850")
 LARGE_ALERT_AMOUNT = Decimal("5000.00")
@@ -70,8 +71,6 @@ def ordered_positions(df: DataFrame, order: list, partitions: int = None) -> Dat
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    from txnlake.session import checkpoint_root
-
     checkpoint_root(spark)
     ranged = (
         df.repartitionByRange(n, *order)
@@ -83,8 +82,6 @@ def ordered_positions(df: DataFrame, order: list, partitions: int = None) -> Dat
         .checkpoint(eager=True)
     )
     counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
-    from pyspark.sql import Window
-
     earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     return (

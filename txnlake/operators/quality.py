@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from txnlake import schemas
 from txnlake.operators.relational import broadcast_if_small, count_if, join_dimension
+from txnlake.session import checkpoint_root
 
 # ---------------------------------------------------------------- row checks
 
@@ -172,25 +173,24 @@ _COPY_CHUNK = 100_000
 def _check_copies(df: DataFrame, rules: schemas.TableRules, parents: dict) -> DataFrame:
     """Constraint check for a table whose rows equal in the key are identical copies.
 
-    Copies are collapsed to one row with a count (a partial aggregate, so a
-    key with a huge number of copies is combined before the shuffle). Rules
-    are evaluated once per distinct row; the first copy keeps the result and
-    the remaining ``n - 1`` copies also get ``duplicate:<key>``. Rows with a
-    NULL key are not copies of each other and are checked one by one.
+    Copies are collapsed to one row with a count: grouping by every column is
+    a hash aggregate that merges copies inside each task before the shuffle,
+    so even a key with a huge number of copies is combined early. Rules are
+    evaluated once per distinct row and the result is checkpointed; the first
+    copy keeps the result and the remaining ``n - 1`` copies also get
+    ``duplicate:<key>``, generated in bounded chunks spread over tasks. Rows
+    with a NULL key are not copies of each other and are checked one by one.
     """
     key = rules.key
-    others = [c for c in df.columns if c != key]
-    keyed = df.filter(F.col(key).isNotNull()).groupBy(key).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]
-    )
+    keyed = df.filter(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     unkeyed = df.filter(F.col(key).isNull()).withColumn("_copies", F.lit(1).cast("long"))
-    rows = keyed.unionByName(unkeyed)
-    rows = _with_fk_flags(rows, rules, parents)
+    rows = _with_fk_flags(keyed.unionByName(unkeyed), rules, parents)
     extra = [F.when(F.col(f"_fk_{c}"), F.lit(f"fk:{c}")) for c in rules.references]
     base = rows.select(key, "_copies", _reasons(_rule_checks(rules, df.columns), extra).alias("reasons"))
+    checkpoint_root(df.sparkSession)
+    base = base.checkpoint(eager=True)
     first = base.select(key, "reasons")
     dup_reasons = F.array_sort(F.array_union("reasons", F.array(F.lit(f"duplicate:{key}"))))
-    # n - 1 surplus copies, generated as chunks first so no single array grows with n
     surplus = (
         base.filter(F.col("_copies") > 1)
         .withColumn("_surplus", F.col("_copies") - 1)
@@ -214,10 +214,11 @@ def write_split(checked: DataFrame, valid_path: str, rejected_path: str, format:
     """Write valid rows and rejected rows (with their reasons) to two tables.
 
     The check is computed once and cut from its lineage with a reliable
-    checkpoint, so the two writes do not repeat the joins and aggregates.
+    checkpoint (in the folder named by ``spark.checkpoint.dir``), so the two
+    writes do not repeat the joins and aggregates.
     """
-    checked = checked.checkpoint(eager=True)
-    valid, rejected = split_valid(checked)
+    checkpoint_root(checked.sparkSession)
+    valid, rejected = split_valid(checked.checkpoint(eager=True))
     valid.write.mode("overwrite").format(format).save(valid_path)
     rejected.write.mode("overwrite").format(format).save(rejected_path)
 

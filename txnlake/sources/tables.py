@@ -41,8 +41,12 @@ def spread(df: DataFrame, min_partitions: int = None) -> DataFrame:
     """Round-robin ``df`` over at least ``min_partitions`` tasks (default: the
     cluster's parallelism) when its scan yields fewer; large inputs already
     have many splits and are returned unchanged, with no shuffle added."""
-    n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+    try:
+        n = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        have = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: leave the scan as it is
+        return df
+    return df.repartition(n) if have < n else df
 
 
 def export_path(base_dir: str, table: str) -> str:
