@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows, after projection) that is shipped to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
+# Largest dimension shipped to every task, in estimated bytes after projection.
+BROADCAST_BYTE_LIMIT = 64 * 1024 * 1024
+# Conservative bytes per value when estimating a row's size (strings are padded generously).
+_VALUE_BYTES = {"string": 64, "binary": 64, "decimal": 16, "boolean": 1, "byte": 1, "short": 2, "integer": 4, "date": 4}
 # A join key with at least this many fact rows is split over several tasks.
 HOT_KEY_ROWS = 1_000_000
 SALT_BUCKETS = 32
@@ -33,12 +35,24 @@ def distinct_rows(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     return df.distinct()
 
 
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT):
-    """``(broadcast(dim), True)`` when ``dim`` has at most ``max_rows`` rows, else ``(dim, False)``.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A generous per-row size estimate from the schema (nested types count 256 bytes)."""
+    total = 16
+    for f in df.schema.fields:
+        name = f.dataType.typeName()
+        total += _VALUE_BYTES.get(name, 8 if name in ("long", "double", "float", "timestamp", "timestamp_ntz") else 256)
+    return total
 
-    The check scans at most ``max_rows + 1`` rows, so it is bounded even for a
-    huge dimension.
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = None, max_bytes: int = BROADCAST_BYTE_LIMIT):
+    """``(broadcast(dim), True)`` when ``dim`` provably fits the broadcast bound, else ``(dim, False)``.
+
+    The bound is ``max_bytes`` over the estimated row size (or ``max_rows``
+    when given). The check scans at most one row past the bound, so it stays
+    cheap even for a huge dimension.
     """
+    if max_rows is None:
+        max_rows = max(1, max_bytes // estimated_row_bytes(dim))
     n = dim.limit(max_rows + 1).count()
     if n <= max_rows:
         return F.broadcast(dim), True
@@ -88,7 +102,7 @@ def join_dimension(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    max_broadcast_rows: int = BROADCAST_ROW_LIMIT,
+    max_broadcast_rows: int = None,
     hot_key_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Join a (possibly skewed) fact to a dimension on ``key``.
