@@ -276,3 +276,35 @@ def test_capture_lag_percentiles_match_brute_force(spark):
         # the reported median is a value whose rank is within one of the true median's
         rank = np.searchsorted(lags, got[key].median_lag_seconds - 1e-6)
         assert abs(rank - (len(lags) - 1) / 2) <= 1
+
+
+def test_unwrapped_rows_are_compact_without_metadata(spark):
+    # a made-up bare message with loose spacing and metadata in the middle
+    value = '{ "transaction_id": 9,  "__op" : "u", "amount": 12.50, "__source_ts_ms": 5, "status": null }'
+    row = ch.unwrap_messages(records_df(spark, [value])).first()
+    assert row.row_json == '{"transaction_id":9,"amount":12.5,"status":null}'
+    assert (row.op, row.commit_ms, row.is_deleted, row.is_corrupt) == ("u", 5, False, False)
+
+
+def test_unwrap_round_trip_over_a_whole_export(spark):
+    from tests.conftest import data_dir
+
+    records = spark.read.parquet(f"{data_dir('sf0.001')}/cdc_messages.parquet")
+    got = {(r.topic, r.kafka_partition, r.kafka_offset): r for r in ch.unwrap_messages(records).collect()}
+    expected = {}
+    for r in records.filter(F.col("value").isNotNull()).collect():
+        try:
+            obj = json.loads(bytes(r.value).decode("utf-8"))
+        except ValueError:
+            obj = None
+        if isinstance(obj, dict) and isinstance(obj.get("payload"), dict) and "schema" in obj:
+            obj = obj["payload"]
+        expected[(r.topic, r.kafka_partition, r.kafka_offset)] = obj if isinstance(obj, dict) else None
+    assert set(got) == set(expected)
+    for k, obj in expected.items():
+        if obj is None:
+            assert got[k].is_corrupt
+            continue
+        assert not got[k].is_corrupt
+        assert json.loads(got[k].row_json) == {f: v for f, v in obj.items() if not f.startswith("__")}
+        assert got[k].op == obj.get("__op") and got[k].commit_ms == obj.get("__source_ts_ms")

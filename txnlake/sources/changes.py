@@ -107,8 +107,9 @@ def strip_metadata(row_json) -> Column:
 def unwrap_messages(records: DataFrame) -> DataFrame:
     """Flatten change records into rows with change metadata.
 
-    Tombstones are dropped; a value that is not a JSON object is kept and
-    marked ``is_corrupt`` with NULL derived columns.
+    ``row_json`` is the row as compact JSON (field order and values kept)
+    without the metadata fields. Tombstones are dropped; a value that is not a
+    JSON object is kept and marked ``is_corrupt`` with NULL derived columns.
     """
     meta = T.StructType([T.StructField(n, t) for n, t in schemas.CHANGE_METADATA_FIELDS])
     df = with_row_json(records.filter(F.col("value").isNotNull()))
@@ -118,7 +119,7 @@ def unwrap_messages(records: DataFrame) -> DataFrame:
         "topic",
         "kafka_partition",
         "kafka_offset",
-        strip_metadata("row_json").alias("row_json"),
+        strip_metadata(F.get_json_object("row_json", "$")).alias("row_json"),
         op.alias("op"),
         m["__table"].alias("table_name"),
         m["__db"].alias("db"),
