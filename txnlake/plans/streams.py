@@ -7,6 +7,8 @@ the table they wrote.
 
 from __future__ import annotations
 
+import threading
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +34,20 @@ def _run(q) -> None:
 # the input (each stage processes only what its checkpoint has not seen) and
 # then reads the table asked for, as jobs on a deployed lake would.
 _LAKES = {}
+_LAKE_LOCK = threading.Lock()
 
 
 def lake(spark: SparkSession, tables_dir: str) -> Pipeline:
-    """The session's pipeline over ``tables_dir``, caught up with its change topic."""
+    """The session's pipeline over ``tables_dir``, caught up with its change topic.
+
+    Catch-up runs are serialised: two streams must never share a checkpoint.
+    """
     key = (spark.sparkContext.applicationId, tables_dir)
-    p = _LAKES.get(key)
-    if p is None:
-        p = _LAKES[key] = Pipeline(spark, scratch_path(spark, "lake"))
-    p.run_available(tables(spark, tables_dir).change_records_stream())
+    with _LAKE_LOCK:
+        p = _LAKES.get(key)
+        if p is None:
+            p = _LAKES[key] = Pipeline(spark, scratch_path(spark, "lake"))
+        p.run_available(tables(spark, tables_dir).change_records_stream())
     return p
 
 
@@ -104,7 +111,8 @@ def silver_current_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     plus every captured change, brought up to date with the change topic."""
     p = lake(spark, tables_dir)
     txns = tables(spark, tables_dir).transactions
-    _run(p.start_current(txns))
+    with _LAKE_LOCK:
+        _run(p.start_current(txns))
     return p.current(txns)
 
 
