@@ -5,11 +5,12 @@
 * :func:`alert_flag_overlap` - how often each alert clause catches a
   transaction that investigators flagged, and how many flags no clause caught.
 * :func:`capture_lag` - how long change records take from commit to the broker.
+* :func:`flag_review_backlog` - flags still waiting for review, by reason and age.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake.functions import decimal_lit, exact_ratio, flag, is_status
@@ -111,3 +112,27 @@ def capture_lag(changes: DataFrame, accuracy: int = 10000) -> DataFrame:
         F.percentile_approx("lag", 0.95, accuracy).alias("p95_lag_seconds"),
         F.max("lag").alias("max_lag_seconds"),
     )
+
+
+AGE_BANDS = [(1, "under 1 day"), (7, "1 to 7 days"), (30, "7 to 30 days")]
+
+
+def flag_review_backlog(fraud_flags: DataFrame, as_of) -> DataFrame:
+    """Fraud flags not yet reviewed (``reviewed`` false or NULL), per reason and age band.
+
+    Age is ``as_of`` minus the flag's ``created_at``: under 1 day, 1 to 7 days,
+    7 to 30 days, over 30 days, or unknown without a time. Per group: open
+    flags, distinct accounts affected and the oldest flag's time.
+    """
+    as_of_col = as_of if isinstance(as_of, Column) else F.lit(as_of).cast("timestamp")
+    age_days = (F.unix_micros(as_of_col) - F.unix_micros("created_at")) / F.lit(86_400_000_000.0)
+    band = F.when(F.col("created_at").isNull(), "unknown")
+    for limit, name in AGE_BANDS:
+        band = band.when(age_days < limit, name)
+    band = band.otherwise("over 30 days")
+    open_flags = fraud_flags.filter(~F.coalesce(F.col("reviewed"), F.lit(False)))
+    return open_flags.groupBy("flag_reason", band.alias("age_band")).agg(
+        F.count(F.lit(1)).alias("open_flags"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.min("created_at").alias("oldest_flag"),
+    )

@@ -167,3 +167,10 @@ def alert_flag_overlap(spark, tables_dir) -> DataFrame:
     """How often each alert clause catches a transaction that carries a fraud flag."""
     t = tables(spark, tables_dir)
     return activity.alert_flag_overlap(t.transactions, t.fraud_flags)
+
+
+def flag_review_backlog(spark, tables_dir) -> DataFrame:
+    """Unreviewed fraud flags per reason and age, aged against the newest flag."""
+    flags = tables(spark, tables_dir).fraud_flags
+    as_of = flags.select(F.max("created_at")).scalar()
+    return activity.flag_review_backlog(flags, as_of)
