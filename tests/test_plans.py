@@ -83,3 +83,23 @@ def test_email_duplicates_keep_the_smallest_id(spark):
     acc = accounts_df(spark, [5, 3, 9]).withColumn("email", F.lit("same@example.com"))
     out = {r.account_id: list(r.reasons) for r in quality.check_constraints(acc, "accounts", {}).collect()}
     assert out == {3: [], 5: ["duplicate:email"], 9: ["duplicate:email"]}
+
+
+def test_marts_and_alerts_agree_on_the_salted_path(spark):
+    """With the broadcast bound forced to one row, the joins take the salted shuffle path."""
+    from txnlake.operators import alerts, marts
+    from txnlake.operators.staging import stage_accounts, stage_transactions
+    from txnlake.sources.tables import SourceTables
+
+    t = SourceTables(spark, data_dir("sf0.01"))
+    accounts = stage_accounts(t.accounts)
+    forced = {"max_broadcast_rows": 1, "hot_key_rows": 50}
+    key = lambda r: tuple(str(x) for x in r)
+    for build in (marts.account_risk_profile, marts.transaction_summary):
+        staged = stage_transactions(t.transactions)
+        plain = sorted(build(staged, accounts).collect(), key=key)
+        salted = sorted(build(staged, accounts, **forced).collect(), key=key)
+        assert plain == salted, build.__name__
+    plain = sorted(alerts.detect_alerts(t.transactions, t.accounts).collect(), key=key)
+    salted = sorted(alerts.detect_alerts(t.transactions, t.accounts, **forced).collect(), key=key)
+    assert plain == salted
