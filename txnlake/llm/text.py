@@ -56,13 +56,30 @@ def text_slices(batches, column: str = "text", most: int = 2_000_000) -> Iterato
         _, offsets, data = texts.buffers()
         offsets = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
-        first = 0
-        while first < len(texts):
-            last = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
-            last = min(max(last, first + 1), len(texts))
+        for first, last in runs(offsets, most):
             at = offsets[first : last + 1]
             yield Texts(batch.slice(first, last - first), data[at[0] : at[-1]], at - at[0])
-            first = last
+
+
+def runs(offsets: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of whole texts with about `most` bytes each, or one longer text."""
+    first, n = 0, len(offsets) - 1
+    while first < n:
+        last = int(np.searchsorted(offsets, offsets[first] + most, "right")) - 1
+        last = min(max(last, first + 1), n)
+        yield first, last
+        first = last
+
+
+def word_keys(texts: Texts, lower: bool = False, most: int = 2_000_000) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of all words and the text each is in, for more text than is worth splitting at once."""
+    keys, owner = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for first, last in runs(texts.offsets, most):
+        at = texts.offsets[first : last + 1]
+        words = split_words(Texts(texts.rows, texts.data[at[0] : at[-1]], at - at[0]), lower)
+        keys.append(words.keys)
+        owner.append(words.text + first)
+    return np.concatenate(keys), np.concatenate(owner)
 
 
 def split_words(texts: Texts, lower: bool = False) -> Words:
