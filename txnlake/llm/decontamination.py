@@ -74,18 +74,30 @@ def vectors(keys, start, stop, weight: np.ndarray, basis: np.ndarray) -> np.ndar
     return out / size[:, None].astype(np.float32)
 
 
-def singular_directions(passages: DataFrame, weight: np.ndarray, rank: int) -> np.ndarray:
+def spread_rows(used: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """One row per feature: `rows` at the features `used`, zeros elsewhere."""
+    out = np.zeros((FEATURES, rows.shape[1]), np.float32)
+    out[used] = rows
+    return out
+
+
+def singular_directions(passages: DataFrame, weight: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors of the passages' TF-IDF matrix, after two power steps.
 
     Tasks multiply their own rows and Spark adds the products; the driver holds
-    `FEATURES` times `rank` numbers.
+    `FEATURES` times `rank` numbers. Only rows of features that occur in the
+    passages are sent and returned, with the features they belong to.
     """
-    basis = np.random.default_rng(7).standard_normal((FEATURES, rank)).astype(np.float32)
-    for _ in range(3):
-        shared = passages.sparkSession.sparkContext.broadcast((weight, basis))
-
-        def run(batches):
-            weight, basis = shared.value
+    used, rows = np.zeros(0, np.int64), np.zeros((0, rank), np.float32)
+    for step in range(3):
+        shared = passages.sparkSession.sparkContext.broadcast((weight, used, rows))
+
+        def run(batches, first=step == 0):
+            weight, used, rows = shared.value
+            if first:  # random directions, the same in every task
+                basis = np.random.default_rng(7).standard_normal((FEATURES, rank), np.float32)
+            else:
+                basis = spread_rows(used, rows)
             total = np.zeros((FEATURES, basis.shape[1]), np.float32)
             for texts in text_slices(batches, "text"):
                 keys, text = (lambda w: (w.keys, w.text))(split_words(texts, lower=True))
@@ -108,16 +120,13 @@ def singular_directions(passages: DataFrame, weight: np.ndarray, rank: int) -> n
             return pa.table({"at": at, "row": pa.array([r.tobytes() for r in total], pa.binary())})
 
         parts = passages.mapInArrow(run, "at bigint, row binary").withColumn("part", F.col("at") % 64)
-        product = np.zeros_like(basis)
+        product = np.zeros((FEATURES, max(rows.shape[1], 1)), np.float32)
         for r in parts.groupBy("part").applyInArrow(add, "at bigint, row binary").collect():
             product[r["at"]] = np.frombuffer(r["row"], np.float32)
+        shared.destroy()
         used = np.flatnonzero(product.any(1))
-        basis = np.zeros_like(product)
-        if len(used):
-            q, r = np.linalg.qr(product[used])
-            basis = np.zeros((FEATURES, q.shape[1]), np.float32)
-            basis[used] = q
-    return basis
+        rows = np.linalg.qr(product[used])[0] if len(used) else product[used]
+    return used, rows
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -151,7 +160,8 @@ def contaminated(
     count = document_frequencies(docs, text_col)
     weight = np.log((count[-1] + 1) / (count[:-1] + 1)) + 0.1
     passages = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").filter("text is not null")
-    basis = singular_directions(passages, weight, rank)
+    used, rows = singular_directions(passages, weight, rank)
+    basis = spread_rows(used, rows)
     items = [(r["id"], r["text"]) for r in passages.collect()]
     table = pa.RecordBatch.from_pydict({"text": pa.array([t for _, t in items], pa.string())})
     parts = [(x, split_words(x, lower=True)) for x in text_slices([table], "text", 1 << 60)]
@@ -160,10 +170,12 @@ def contaminated(
     wanted = vectors(keys, start, stop, weight, basis)
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-6)
     words = np.split(keys, np.searchsorted(text, np.arange(1, len(items)))) if items else []
-    shared = spark.sparkContext.broadcast((weight, basis, wanted, owner, words, [i for i, _ in items]))
+    shared = spark.sparkContext.broadcast((weight, used, rows, wanted, owner, words, [i for i, _ in items]))
 
     def run(batches):
-        weight, basis, wanted, owner, items, item_ids = shared.value
+        weight, used, rows, wanted, owner, items, item_ids = shared.value
+        basis = spread_rows(used, rows)
+        step = max(1, (1 << 22) // max(len(wanted), 1))  # stretches compared at a time
         for texts in text_slices(batches, "text"):
             own = split_words(texts, lower=True)
             if not len(own.keys) or not len(wanted):
@@ -172,8 +184,8 @@ def contaminated(
             edges = np.searchsorted(own.text, np.arange(texts.rows.num_rows + 1))
             ids = texts.rows.column("id").to_pylist()
             best: dict[tuple[int, int], float] = {}
-            for i in range(0, len(start), 4096):
-                near = vectors(own.keys, start[i : i + 4096], stop[i : i + 4096], weight, basis) @ wanted.T
+            for i in range(0, len(start), step):
+                near = vectors(own.keys, start[i : i + step], stop[i : i + step], weight, basis) @ wanted.T
                 for at, passage in zip(*np.nonzero(near >= cosine)):
                     t, item = int(text[i + at]), int(owner[passage])
                     sought = items[item]
