@@ -3,12 +3,13 @@
 Two words are alike if they share subsequences of letters, with less weight the
 more the letters are spread out, so `idi.ot` and `idiiot` stay close to `idiot`.
 The kernel against a few landmark words (Nyström) turns every word into a short
-vector, on which a linear machine is trained. A text is as toxic as its most
-toxic word.
+vector, on which a linear machine is trained. A text is as toxic as its two most
+toxic words are on average; one that merely resembles an insult isn't enough.
 """
 
 from __future__ import annotations
 
+import string
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +25,7 @@ LENGTH = 3  # letters in a subsequence
 START = "^^"  # put before a word, so that its beginning counts more
 POWER = 4  # of the normalised kernel; sets near matches apart from chance ones
 DECAY = 0.5  # weight of each letter that a subsequence spans
-EDGES = ".,;:!?\"'()[]"  # left off a word's ends
+INSERTED = dict.fromkeys(map(ord, string.punctuation))  # characters left out of words
 LONGEST = 24  # characters compared at a time; longer words are scored in overlapping windows
 
 
@@ -74,17 +75,18 @@ class ToxicityModel(NamedTuple):
         return cls(codes, own_kernel(codes), np.zeros(len(landmarks)), 0.0, 0.0, 1.0)
 
     def similarities(self, words: list[str]) -> np.ndarray:
-        """Normalised kernel of each word with the landmarks."""
-        codes = encode_words(words)
-        between = subsequence_kernel(codes[:, None], self.landmarks[None])
-        return (between / np.sqrt(own_kernel(codes)[:, None] * self.sizes)) ** POWER
+        """Normalised kernel of each word with the landmarks, a few words at a time to bound memory."""
+        out = [np.zeros((0, len(self.landmarks)), np.float32)]
+        step = max(1, 20_000 // max(len(self.landmarks), 1))
+        for i in range(0, len(words), step):
+            codes = encode_words(words[i : i + step])
+            between = subsequence_kernel(codes[:, None], self.landmarks[None])
+            out.append((between / np.sqrt(own_kernel(codes)[:, None] * self.sizes)) ** POWER)
+        return np.concatenate(out)
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Signed distance of each word from the boundary; positive is toxic."""
-        out = [np.zeros(0)]
-        for i in range(0, len(words), 500):
-            out.append(self.similarities(words[i : i + 500]) @ self.weights + self.bias)
-        return np.concatenate(out)
+        return self.similarities(words) @ self.weights + self.bias
 
 
 def diverse(words: list[str], most: int, near: float = 0.1) -> list[str]:
@@ -173,9 +175,20 @@ def train(labelled: DataFrame, rows: int = 10_000, landmarks: int = 40, most_wor
 _KNOWN: dict[int, float] = {}  # margins of words this worker has seen, by key
 
 
-def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text") -> DataFrame:
+def worst_uses(margins: np.ndarray, text: np.ndarray, n_texts: int, uses: int) -> np.ndarray:
+    """Mean of each text's `uses` highest margins, or of all if it has fewer; -inf without any."""
+    order = np.lexsort((-margins, text))
+    margins, text = np.clip(margins[order], -1, 1), text[order]
+    length = np.bincount(text, minlength=n_texts)
+    top = np.arange(len(text)) - (np.cumsum(length) - length)[text] < uses
+    out = np.bincount(text[top], margins[top], n_texts) / np.clip(length, 1, uses)
+    return np.where(length > 0, out, -np.inf)
+
+
+def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text", uses: int = 2) -> DataFrame:
     """Add `score` (0 to 1) to every row; a column of that name is replaced.
 
+    `uses` is how many of a text's most toxic words are averaged; take 1 for short messages.
     Null texts, texts without words, and all texts if there is no model score 0.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)  # bounded by the number of landmarks
@@ -193,7 +206,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text")
         data = texts.data.tobytes()
         spelled, owner = [], []
         for i in new:
-            word = START + data[words.start[first[i]] : words.stop[first[i]]].decode().lower().strip(EDGES)
+            word = START + data[words.start[first[i]] : words.stop[first[i]]].decode().lower().translate(INSERTED)
             for at in range(0, max(len(word) - LONGEST // 2, 1), LONGEST // 2):
                 spelled.append(word[at : at + LONGEST])
                 owner.append(i)
@@ -211,7 +224,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text")
             worst = np.full(n, -np.inf)
             if model is not None and len(words.keys):
                 _, first, which = np.unique(words.keys, return_index=True, return_inverse=True)
-                np.maximum.at(worst, words.text, margins(model, texts, words, first)[which])
+                worst = worst_uses(margins(model, texts, words, first)[which], words.text, n, uses)
             scores = 1 / (1 + np.exp(-np.clip(model.scale * (worst - model.middle) if model else worst, -700, 700)))
             scores[np.isneginf(worst)] = 0.0
             yield pa.RecordBatch.from_arrays(
