@@ -79,13 +79,16 @@ def is_weekend(ts) -> Column:
     return F.dayofweek(_col(ts)).isin(1, 7)
 
 
+ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d(\.\d+)?)?\s?(Z|UTC|[+-]\d\d(:?\d\d)?)?)?$"
+
+
 def parse_utc(text) -> Column:
     """ISO-8601 text to a timestamp; NULL (never an error) when it does not parse.
 
-    The session zone is UTC, so text without an offset is read as UTC and text
+    A bare year or a time without a date is NULL too. The session zone is UTC, so text without an offset is read as UTC and text
     with one (``Z``, ``+01:00``) is converted.
     """
-    return _col(text).try_cast("timestamp")
+    return F.when(_col(text).rlike(ISO_TIME), _col(text).try_cast("timestamp"))
 
 
 def in_range(ts, start, end) -> Column:

@@ -34,6 +34,7 @@ def payload_fingerprint(fields) -> Column:
     with the same op collide only with probability about 2^-96.
     """
     cols = [F.col(c) for c in fields]
+    cols += [c.isNull() for c in cols]  # the hashes skip NULLs, so their places are hashed as well
     return F.concat_ws(":", F.xxhash64(*cols).cast("string"), F.hash(*cols).cast("string"))
 
 

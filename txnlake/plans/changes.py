@@ -15,9 +15,9 @@ from txnlake.session import scratch_path
 from txnlake.sinks import read_latest, write_version
 from txnlake.sources import changes as ch
 
-SNAPSHOT_AS_OF = datetime(2024, 3, 25, 0, 0, 0)
-ACCOUNTS_RUN_AT = datetime(2024, 4, 1, 0, 0, 0)
-EVOLUTION_CUTOVER = datetime(2024, 3, 28, 12, 0, 0)
+SNAPSHOT_AS_OF = datetime(2024, 3, 25, 0, 0, 0, tzinfo=timezone.utc)
+ACCOUNTS_RUN_AT = datetime(2024, 4, 1, 0, 0, 0, tzinfo=timezone.utc)
+EVOLUTION_CUTOVER = datetime(2024, 3, 28, 12, 0, 0, tzinfo=timezone.utc)
 TXN_FIELDS = [n for n, _ in schemas.TRANSACTION_FIELDS]
 
 

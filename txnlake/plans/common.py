@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from txnlake.session import configure
 from txnlake.sources.tables import SourceTables
 
 # Default dashboard range, inclusive at both ends.
-REPORT_START = datetime(2024, 3, 1, 0, 0, 0)
-REPORT_END = datetime(2024, 3, 8, 0, 0, 0)
+REPORT_START = datetime(2024, 3, 1, 0, 0, 0, tzinfo=timezone.utc)
+REPORT_END = datetime(2024, 3, 8, 0, 0, 0, tzinfo=timezone.utc)
 LIVE_CLOCK_LAG_SECONDS = 30
 STALE_CLOCK_LAG_SECONDS = 600
 

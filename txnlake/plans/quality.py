@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from txnlake.operators import staging
 from txnlake.plans.common import tables
 from txnlake.session import scratch_path
 
-FRESHNESS_AS_OF = datetime(2024, 3, 25, 0, 3, 0)
+FRESHNESS_AS_OF = datetime(2024, 3, 25, 0, 3, 0, tzinfo=timezone.utc)
 
 
 def _union(frames):

@@ -1,9 +1,8 @@
 """Table writers that stay correct when a task, a batch or a whole job is retried.
 
-* :func:`append_batch` appends one micro-batch under its batch id with dynamic
-  partition overwrite: writing the same batch id again replaces that batch's
-  partitions instead of adding a second copy, and a failed attempt leaves
-  nothing behind (Spark's committer only moves files on success).
+* :func:`append_batch` writes one micro-batch to the folder of its batch id:
+  writing the same batch id again replaces all of that batch, also where the
+  retry has rows for fewer partitions.
 * :func:`write_version` writes a keyed state table as a new numbered version
   and :func:`read_latest` reads the newest complete one, so a merge never
   overwrites the files it is reading. Formats with ``MERGE INTO`` (Delta,
@@ -21,14 +20,14 @@ _VERSION_DIR = re.compile(r"^v=(\d+)$")
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int, partition_by=(), format: str = "parquet") -> None:
-    """Append ``df`` as batch ``batch_id``; repeating a batch id replaces, never duplicates."""
+    """Append ``df`` as batch ``batch_id``; repeating a batch id replaces the whole batch, never duplicates."""
     (
-        df.withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
+        df.drop("batch_id")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(*partition_by)
         .format(format)
-        .save(path)
+        .save(f"{path}/batch_id={int(batch_id)}")
     )
 
 

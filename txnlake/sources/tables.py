@@ -91,14 +91,15 @@ class SourceTables:
         return spread(records)
 
     def change_records_stream(self, options=None) -> DataFrame:
-        """The exported change topics replayed as a file stream, oldest files first."""
-        opts = {"pathGlobFilter": "cdc_messages*.parquet", "latestFirst": "false"}
+        """The exported change topics replayed as a file stream, oldest files first.
+
+        An export may be one file, several, or a folder of part files.
+        """
+        opts = {"latestFirst": "false"}
         opts.update(options or {})
-        return read_table_stream(
-            self.spark, self.base_dir, schemas.CHANGE_RECORD_SCHEMA, options=opts
-        )
+        path = f"{self.base_dir.rstrip('/')}/cdc_messages*.parquet"
+        return read_table_stream(self.spark, path, schemas.CHANGE_RECORD_SCHEMA, options=opts)
 
     def transactions_stream(self, options=None) -> DataFrame:
-        opts = {"pathGlobFilter": "txns*.parquet"}
-        opts.update(options or {})
-        return read_table_stream(self.spark, self.base_dir, schemas.TRANSACTIONS_SCHEMA, options=opts)
+        path = f"{self.base_dir.rstrip('/')}/txns*.parquet"
+        return read_table_stream(self.spark, path, schemas.TRANSACTIONS_SCHEMA, options=options)
