@@ -8,13 +8,15 @@ near a passage by cosine are candidates; word sequences then decide.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.packed import stored
-from txnlake.llm.text import split_words, text_slices
+from txnlake.llm.text import Texts, split_words, text_slices
 
 FEATURES = 1 << 16
 STRETCH = 32  # words compared at a time; stretches overlap by half
@@ -55,32 +57,48 @@ def stretches(keys: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return start, np.minimum(start + STRETCH, (begin + length)[owner]), owner
 
 
-def vectors(keys, start, stop, weight: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Unit TF-IDF vectors of stretches of words, multiplied by `basis`."""
-    word = features(keys)
-    idf = weight[word]
-    square = np.concatenate([[0], np.cumsum(idf**2)])
+class Directions(NamedTuple):
+    """Weighted rows of a basis for the features that have one; the first row is zero, for all others."""
+
+    row: np.ndarray
+    table: np.ndarray
+
+    @classmethod
+    def of(cls, weight: np.ndarray, used: np.ndarray, rows: np.ndarray) -> Directions:
+        row = np.zeros(FEATURES, np.int64)
+        row[used] = np.arange(1, len(used) + 1)
+        weighted = rows * weight[used, None].astype(np.float32)
+        return cls(row, np.concatenate([np.zeros((1, rows.shape[1]), np.float32), weighted]))
+
+    def sums(self, word: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Sum of the rows of each half stretch of words."""
+        out = np.zeros((len(start), self.table.shape[1]), np.float32)
+        for a in range(0, len(start), 1024):  # few enough for the sums to stay in the processor's cache
+            first, last, part = start[a : a + 1024], stop[a : a + 1024], out[a : a + 1024]
+            for i in range(STRETCH // 2):
+                at = self.row[word[np.minimum(first + i, len(word) - 1)]]
+                at[first + i >= last] = 0
+                some = np.flatnonzero(at)
+                part[some] += self.table[at[some]]
+        return out
+
+
+def vectors(keys, start, stop, weight: np.ndarray, directions: Directions) -> np.ndarray:
+    """Unit TF-IDF vectors of stretches of words, projected on the directions."""
+    word, half = features(keys), STRETCH // 2
+    square = np.concatenate([[0], np.cumsum(weight[word] ** 2)])
     size = np.sqrt(np.maximum(square[stop] - square[start], 1e-12))
-    # Only words of the benchmark have a direction, so few words of a corpus need adding up.
-    known = np.flatnonzero(basis[word].any(1)) if basis.shape[1] <= 8 else np.flatnonzero(basis[word, -1] != 0)
-    first, last = np.searchsorted(known, start), np.searchsorted(known, stop)
-    length = last - first
-    member = known[np.repeat(first - np.cumsum(length) + length, length) + np.arange(int(length.sum()))]
-    out = np.zeros((len(start), basis.shape[1]), np.float32)
-    full = np.flatnonzero(length)
-    if len(full):
-        rows = basis[word[member]] * idf[member, None].astype(np.float32)
-        out[full] = np.add.reduceat(rows, (np.cumsum(length) - length)[full])
+    first = directions.sums(word, start, np.minimum(start + half, stop))
+    out = first.copy()
+    # A stretch's second half is the next one's first, except at the end of a text.
+    long = stop > start + half
+    followed = np.append(start[1:] == start[:-1] + half, False)[: len(start)] & long
+    out[followed] += first[np.flatnonzero(followed) + 1]
+    ends = np.flatnonzero(long & ~followed)
+    out[ends] += directions.sums(word, start[ends] + half, stop[ends])
     return out / size[:, None].astype(np.float32)
 
 
-def spread_rows(used: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """One row per feature: `rows` at the features `used`, zeros elsewhere."""
-    out = np.zeros((FEATURES, rows.shape[1]), np.float32)
-    out[used] = rows
-    return out
-
-
 def singular_directions(passages: DataFrame, weight: np.ndarray, rank: int) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors of the passages' TF-IDF matrix, after two power steps.
 
@@ -95,14 +113,13 @@ def singular_directions(passages: DataFrame, weight: np.ndarray, rank: int) -> t
         def run(batches, first=step == 0):
             weight, used, rows = shared.value
             if first:  # random directions, the same in every task
-                basis = np.random.default_rng(7).standard_normal((FEATURES, rank), np.float32)
-            else:
-                basis = spread_rows(used, rows)
-            total = np.zeros((FEATURES, basis.shape[1]), np.float32)
+                used, rows = np.arange(FEATURES), np.random.default_rng(7).standard_normal((FEATURES, rank), np.float32)
+            directions = Directions.of(weight, used, rows)
+            total = np.zeros((FEATURES, rows.shape[1]), np.float32)
             for texts in text_slices(batches, "text"):
                 keys, text = (lambda w: (w.keys, w.text))(split_words(texts, lower=True))
                 start, stop, _ = stretches(keys, text)
-                seen = vectors(keys, start, stop, weight, basis)
+                seen = vectors(keys, start, stop, weight, directions)
                 length = stop - start
                 row = np.repeat(np.arange(len(start)), length)
                 word = features(keys)[np.repeat(start - np.cumsum(length) + length, length) + np.arange(len(row))]
@@ -137,6 +154,44 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
+class Passages(NamedTuple):
+    """What a worker needs to find benchmark passages; bounded by the benchmark."""
+
+    weight: np.ndarray
+    used: np.ndarray
+    rows: np.ndarray
+    wanted: np.ndarray
+    owner: np.ndarray
+    words: list[np.ndarray]
+    ids: list[int]
+
+
+def passages_in(
+    texts: Texts, sought: Passages, directions: Directions, cosine: float, verbatim: float, reworded: float
+) -> dict[tuple[int, int], float]:
+    """Overlap of every passage found, by the place of the text in `texts` and of the passage."""
+    own = split_words(texts, lower=True)
+    start, stop, text = stretches(own.keys, own.text)
+    edges = np.searchsorted(own.text, np.arange(texts.rows.num_rows + 1))
+    step = max(1, (1 << 22) // max(len(sought.wanted), 1))  # stretches compared at a time
+    best: dict[tuple[int, int], float] = {}
+    for i in range(0, len(start), step):
+        near = vectors(own.keys, start[i : i + step], stop[i : i + step], sought.weight, directions) @ sought.wanted.T
+        for at, passage in zip(*np.nonzero(near >= cosine)):
+            t, item = int(text[i + at]), int(sought.owner[passage])
+            words = sought.words[item]
+            a = max(edges[t], start[i + at] - len(words))
+            around = own.keys[a : min(edges[t + 1], stop[i + at] + len(words))]
+            least = min(verbatim, reworded) * len(words)
+            if (words[:, None] == around).any(1).sum() < least:  # too few of its words, in whatever order
+                continue
+            share = common_words(words, around) / len(words)
+            answer = words[-max(1, len(words) // 4) :]
+            if share >= verbatim or share >= reworded and common_words(answer, around) >= reworded * len(answer):
+                best[t, item] = max(share, best.get((t, item), 0))
+    return best
+
+
 def contaminated(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -161,41 +216,25 @@ def contaminated(
     weight = np.log((count[-1] + 1) / (count[:-1] + 1)) + 0.1
     passages = benchmark.select(F.col("item_id").cast("bigint").alias("id"), "text").filter("text is not null")
     used, rows = singular_directions(passages, weight, rank)
-    basis = spread_rows(used, rows)
     items = [(r["id"], r["text"]) for r in passages.collect()]
     table = pa.RecordBatch.from_pydict({"text": pa.array([t for _, t in items], pa.string())})
     parts = [(x, split_words(x, lower=True)) for x in text_slices([table], "text", 1 << 60)]
     keys, text = (parts[0][1].keys, parts[0][1].text) if parts else (np.zeros(0, np.uint64), np.zeros(0, np.int64))
     start, stop, owner = stretches(keys, text)
-    wanted = vectors(keys, start, stop, weight, basis)
+    wanted = vectors(keys, start, stop, weight, Directions.of(weight, used, rows))
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-6)
     words = np.split(keys, np.searchsorted(text, np.arange(1, len(items)))) if items else []
-    shared = spark.sparkContext.broadcast((weight, used, rows, wanted, owner, words, [i for i, _ in items]))
+    shared = spark.sparkContext.broadcast(Passages(weight, used, rows, wanted, owner, words, [i for i, _ in items]))
 
     def run(batches):
-        weight, used, rows, wanted, owner, items, item_ids = shared.value
-        basis = spread_rows(used, rows)
-        step = max(1, (1 << 22) // max(len(wanted), 1))  # stretches compared at a time
+        sought = shared.value
+        if not len(sought.wanted):
+            return
+        directions = Directions.of(sought.weight, sought.used, sought.rows)
         for texts in text_slices(batches, "text"):
-            own = split_words(texts, lower=True)
-            if not len(own.keys) or not len(wanted):
-                continue
-            start, stop, text = stretches(own.keys, own.text)
-            edges = np.searchsorted(own.text, np.arange(texts.rows.num_rows + 1))
             ids = texts.rows.column("id").to_pylist()
-            best: dict[tuple[int, int], float] = {}
-            for i in range(0, len(start), step):
-                near = vectors(own.keys, start[i : i + step], stop[i : i + step], weight, basis) @ wanted.T
-                for at, passage in zip(*np.nonzero(near >= cosine)):
-                    t, item = int(text[i + at]), int(owner[passage])
-                    sought = items[item]
-                    a = max(edges[t], start[i + at] - len(sought))
-                    around = own.keys[a : min(edges[t + 1], stop[i + at] + len(sought))]
-                    share = common_words(sought, around) / len(sought)
-                    answer = sought[-max(1, len(sought) // 4) :]
-                    if share >= verbatim or share >= reworded and common_words(answer, around) >= reworded * len(answer):
-                        best[t, item] = max(share, best.get((t, item), 0))
-            found = [(ids[t], item_ids[item], share) for (t, item), share in best.items()]
+            best = passages_in(texts, sought, directions, cosine, verbatim, reworded)
+            found = [(ids[t], sought.ids[item], share) for (t, item), share in best.items()]
             if found:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*found), (pa.int64(), pa.int64(), pa.float64()))],
