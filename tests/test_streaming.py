@@ -160,7 +160,7 @@ def test_alert_stream_restart_alerts_once(spark):
     accounts = accounts_df(spark, [10])
     for _ in range(2):  # the second run restarts from the checkpoint
         alert_stage.start_alerts(stream(), accounts, f"{root}/out", f"{root}/cp", send=accept_all,
-                                 monitored=txns_df(spark, [txn(1)])).awaitTermination()
+                                 monitored=lambda: txns_df(spark, [txn(1)])).awaitTermination()
     txns_df(spark, [txn(1, risk="0.950"), txn(3, status="flagged")]).write.parquet(f"{root}/in/b")  # a re-read of 1
     alert_stage.start_alerts(stream(), accounts, f"{root}/out", f"{root}/cp", send=accept_all).awaitTermination()
     assert sorted(r.transaction_id for r in alert_stage.read_alerts(spark, f"{root}/out").collect()) == [1, 3]

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from txnlake.functions import after, decimal_lit, flag, is_status
 from txnlake.operators.relational import count_if, distinct_rows, with_account
 from txnlake.session import checkpoint_root
+from txnlake.sinks.tables import filesystem
 
 ALERT_RISK = Decimal("0.850")
 LARGE_ALERT_AMOUNT = Decimal("5000.00")
@@ -120,7 +121,11 @@ def alerts_after(alerts: DataFrame, cursor=None, limit: int = PAGE_SIZE) -> Data
 
 
 class AlertCursor:
-    """A paging cursor kept in a small JSON table so a restart resumes after the last page."""
+    """A paging cursor kept in a small JSON table so a restart resumes after the last page.
+
+    Each move adds a row and the furthest one counts, so a crash while saving
+    leaves the previous cursor in place.
+    """
 
     SCHEMA = "created_at timestamp, transaction_id long"
 
@@ -129,23 +134,26 @@ class AlertCursor:
         self.path = path
 
     def load(self):
-        try:
-            rows = self.spark.read.schema(self.SCHEMA).json(self.path).collect()
-        except Exception:
-            return None
-        if not rows:
+        files, path = filesystem(self.spark, self.path)
+        if not files.exists(path):
             return None
-        best = max(rows, key=lambda r: (r.created_at, r.transaction_id))
-        return (best.created_at, best.transaction_id)
+        moves = self.spark.read.schema(self.SCHEMA).json(self.path).filter("created_at is not null")
+        furthest = moves.agg(F.max(F.struct("created_at", "transaction_id")).alias("at")).first()["at"]
+        return None if furthest is None else tuple(furthest)
 
     def save(self, cursor) -> None:
-        self.spark.createDataFrame([cursor], self.SCHEMA).coalesce(1).write.mode("overwrite").json(self.path)
+        self.spark.createDataFrame([cursor], self.SCHEMA).coalesce(1).write.mode("append").json(self.path)
 
 
-def next_page(alerts: DataFrame, cursor: AlertCursor, limit: int = PAGE_SIZE) -> list:
-    """Fetch the next page after the stored cursor and move the cursor past it."""
+def next_page(alerts: DataFrame, cursor: AlertCursor, limit: int = PAGE_SIZE, deliver=None) -> list:
+    """Fetch the next page after the stored cursor, hand it to ``deliver``, then move the cursor past it.
+
+    If ``deliver`` raises or the job dies in it, the same page comes again.
+    """
     page = alerts_after(alerts, cursor.load(), limit).collect()
     if page:
+        if deliver is not None:
+            deliver(page)
         last = page[-1]
         cursor.save((last.created_at, last.transaction_id))
     return page

@@ -123,23 +123,25 @@ def _reasons(checks: list, extra: list) -> Column:
 
 
 def _first_holder_flags(df: DataFrame, col: str, tie: str) -> DataFrame:
-    """``_dup_<col>``: another row holds the same value with a smaller ``tie``.
+    """``_dup_<col>``: another row holds the same value with a smaller ``tie``, or
+    with the same ``tie`` at an earlier place (``_place``) of the stored table.
 
     Only values held by more than one row are shipped to the join; if that set
     is small enough it is broadcast, otherwise adaptive execution splits any
     skewed partition.
     """
+    rank = F.col("_place") if tie == col else F.struct(F.col(tie).isNull(), F.col(tie), F.col("_place"))
     shared = (
         df.filter(F.col(col).isNotNull())
         .groupBy(col)
-        .agg(F.count(F.lit(1)).alias("_n"), F.min(tie).alias(f"_min_{col}"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.min(rank).alias(f"_min_{col}"))
         .filter(F.col("_n") > 1)
         .drop("_n")
     )
     shared, _ = broadcast_if_small(shared)
     return (
         df.join(shared, col, "left")
-        .withColumn(f"_dup_{col}", F.coalesce(F.col(tie) > F.col(f"_min_{col}"), F.lit(False)))
+        .withColumn(f"_dup_{col}", F.coalesce(rank > F.col(f"_min_{col}"), F.lit(False)))
         .drop(f"_min_{col}")
     )
 
@@ -149,12 +151,14 @@ def check_constraints(df: DataFrame, table: str, parents: dict) -> DataFrame:
 
     Reason codes: ``null:<col>``, ``check:<col>``, ``length:<col>``,
     ``fk:<col>`` and ``duplicate:<col>``. For a unique column the row with the
-    smallest tie-break value keeps its value; every later holder is marked.
+    smallest tie-break value keeps its value; every later holder is marked. Of
+    rows that repeat a primary key, the first stored one is not marked.
     """
     rules = schemas.RULES[table]
     key = rules.key
     if table == "transactions":
         return _check_copies(df, rules, parents)
+    df = df.withColumn("_place", F.monotonically_increasing_id())
     for col, tie in rules.unique.items():
         df = _first_holder_flags(df, col, tie)
     df = _with_fk_flags(df, rules, parents)

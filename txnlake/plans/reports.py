@@ -35,27 +35,27 @@ def stage_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.table("stg_accounts")
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Rebuild a mart as a table (whole, on every run) and read it back."""
-    path = scratch_path(spark, name)
+def _publish(spark: SparkSession, name: str, df: DataFrame, target: str | None = None) -> DataFrame:
+    """Rebuild a table whole in the folder ``target`` (a new one if not given) and read it back."""
+    path = target or scratch_path(spark, name)
     create_or_overwrite(df, path)
     return spark.read.parquet(path)
 
 
-def mart_fraud_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _publish(spark, "mart_fraud_metrics", marts.fraud_metrics(stage_transactions(spark, tables_dir)))
+def mart_fraud_metrics(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    return _publish(spark, "mart_fraud_metrics", marts.fraud_metrics(stage_transactions(spark, tables_dir)), target)
 
 
-def mart_account_risk_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_account_risk_profile(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     t = tables(spark, tables_dir)
     staged = _stage_transactions(t.transactions, marts.PROFILE_INPUT)
-    return _publish(spark, "mart_account_risk_profile", marts.account_risk_profile(staged, _stage_accounts(t.accounts)))
+    return _publish(spark, "mart_account_risk_profile", marts.account_risk_profile(staged, _stage_accounts(t.accounts)), target)
 
 
-def mart_transaction_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mart_transaction_summary(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     t = tables(spark, tables_dir)
     staged = _stage_transactions(t.transactions, marts.SUMMARY_INPUT)
-    return _publish(spark, "mart_transaction_summary", marts.transaction_summary(staged, _stage_accounts(t.accounts)))
+    return _publish(spark, "mart_transaction_summary", marts.transaction_summary(staged, _stage_accounts(t.accounts)), target)
 
 
 def transactions_with_account(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,7 +144,8 @@ def alert_messages(spark, tables_dir) -> DataFrame:
 
 
 def deliver_alerts(spark, tables_dir, send=al.accept_all, attempts=3, retry_delay=1.0) -> DataFrame:
-    return al.deliver_alerts(alert_messages(spark, tables_dir), send, attempts, retry_delay)
+    """Deliver every alert once and return the stored statuses, so reading them again sends nothing."""
+    return _publish(spark, "deliveries", al.deliver_alerts(alert_messages(spark, tables_dir), send, attempts, retry_delay))
 
 
 def silence_monitor(spark, tables_dir) -> DataFrame:

@@ -126,7 +126,7 @@ def alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     root = scratch_path(spark, "alerts")
     q = alert_stage.start_alerts(
-        t.transactions_stream(), t.accounts, root, f"{root}/_checkpoint", send=al.accept_all, monitored=t.transactions
+        t.transactions_stream(), t.accounts, root, f"{root}/_checkpoint", send=al.accept_all, monitored=lambda: tables(spark, tables_dir).transactions
     )
     _run(q)
     return alert_stage.read_alerts(spark, root)

@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streams that remember every change keep their state on disk, not in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Change messages are parsed once into all their fields. With this rule on,
     # Catalyst rewrites every field access into its own single-field parse, so
     # each message would be parsed once per field (about 20 times).

@@ -31,16 +31,20 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_by=(), forma
     )
 
 
-def append_batches(df: DataFrame, path: str, partition_by=(), format: str = "parquet") -> None:
+def append_batches(df: DataFrame, path: str, sort_by=(), format: str = "parquet") -> None:
     """Append several batches at once; ``df`` carries a ``batch_id`` column.
 
-    Each batch id present replaces its own earlier partitions, so re-sending
-    any subset of batches leaves the table as if each was written once.
+    Each batch id present replaces all its earlier rows, so re-sending any
+    subset of batches leaves the table as if each was written once. A batch is
+    one partition; ``sort_by`` orders its rows, so that filters on those
+    columns skip most of a file.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", "batch_id")
+        .sortWithinPartitions("batch_id", *sort_by)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
+        .partitionBy("batch_id")
         .format(format)
         .save(path)
     )

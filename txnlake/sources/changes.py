@@ -131,6 +131,11 @@ def unwrap_messages(records: DataFrame) -> DataFrame:
     )
 
 
+def _other_than_text(names) -> Column:
+    """Whether one of these fields of ``row_json`` holds a number, boolean, array or object."""
+    return F.col("row_json").rlike(rf'"(?:{"|".join(names)})"\s*+:\s*+(?!"|null)')
+
+
 def parse_changes(records: DataFrame, table: str, evolved: bool = False, keep=RECORD_COLUMNS) -> DataFrame:
     """Typed change rows of one table from its topic's records.
 
@@ -145,11 +150,19 @@ def parse_changes(records: DataFrame, table: str, evolved: bool = False, keep=RE
         fields = fields + schemas.EVOLVED_TRANSACTION_FIELDS
     fields = fields + schemas.CHANGE_METADATA_FIELDS
     row_schema = T.StructType([T.StructField(n, t) for n, t in fields])
-    df = with_row_json(for_table(records, table))
+    texts = [n for n, t in fields if isinstance(t, T.StringType)]
+    # The JSON reader turns any value into text, so other values of text fields are looked for apart.
+    df = with_row_json(for_table(records, table)).withColumn("_mistyped", _other_than_text(texts))
     parsed = F.from_json("row_json", row_schema)
+
+    def field(name: str) -> Column:
+        if name not in texts:
+            return parsed[name]
+        return F.when(F.col("_mistyped") & _other_than_text([name]), None).otherwise(parsed[name])
+
     return df.select(
         *keep,
-        *[parsed[n].alias(n) for n, _ in fields],
+        *[field(n).alias(n) for n, _ in fields],
         "raw_json",
         "row_json",
         "row_keys",

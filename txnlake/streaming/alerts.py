@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from txnlake import schemas
 from txnlake.operators import alerts as al
 from txnlake.sinks import append_batch
+from txnlake.sinks.tables import filesystem
 from txnlake.streaming.bronze import _with_trigger
 
 ALERT_COLUMNS = al.ALERT_FIELDS + ["message", "payload"]
@@ -22,9 +24,10 @@ ALERT_COLUMNS = al.ALERT_FIELDS + ["message", "payload"]
 
 def alert_candidates(txn_stream: DataFrame, accounts: DataFrame) -> DataFrame:
     fields = [c for c in al.ALERT_FIELDS if c != "full_name"]
-    risky = txn_stream.filter(al.alert_rule()).select(fields).dropDuplicates(["transaction_id"])
+    risky = txn_stream.filter(al.alert_rule()).select(fields)
     holders = accounts.select("account_id", "full_name")
-    return risky.join(holders, "account_id", "inner").select(al.ALERT_FIELDS)
+    # Joined first: a transaction whose account is still missing may alert when it is read again.
+    return risky.join(holders, "account_id", "inner").select(al.ALERT_FIELDS).dropDuplicates(["transaction_id"])
 
 
 def render(alerts: DataFrame) -> DataFrame:
@@ -45,9 +48,9 @@ def start_alerts(
     """Raise alerts continuously into ``path``/alerts.
 
     ``send`` (optional) receives every new alert; delivery statuses go to
-    ``path``/deliveries. ``monitored`` (optional) is the batch view of the
-    transactions table on which the silence and null-rate monitors run at each
-    trigger, written to ``path``/monitors.
+    ``path``/deliveries. ``monitored`` (optional) opens the
+    transactions table; each trigger calls it, so the silence and null-rate
+    monitors see rows added since, and writes to ``path``/monitors.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -60,11 +63,11 @@ def start_alerts(
         finally:
             rendered.unpersist()
         if monitored is not None:
-            now = F.current_timestamp()
-            silence = al.silence_monitor(monitored, now).select(
+            now, txns = F.current_timestamp(), monitored()
+            silence = al.silence_monitor(txns, now).select(
                 F.lit("silence").alias("monitor"), F.col("fired"), F.col("recent_count").cast("double").alias("measure")
             )
-            nulls = al.null_rate_monitor(monitored, now).select(
+            nulls = al.null_rate_monitor(txns, now).select(
                 F.lit("null_rate").alias("monitor"), F.col("fired"), F.col("null_rate_pct").alias("measure")
             )
             append_batch(silence.unionByName(nulls).withColumn("checked_at", now), f"{path}/monitors", batch_id)
@@ -74,4 +77,10 @@ def start_alerts(
 
 
 def read_alerts(spark, path: str) -> DataFrame:
-    return spark.read.parquet(f"{path}/alerts").select(ALERT_COLUMNS)
+    """All alerts raised so far; an empty table before the first."""
+    types = {n: t.simpleString() for n, t in schemas.TRANSACTION_FIELDS}
+    schema = ", ".join(f"{c} {types.get(c, 'string')}" for c in ALERT_COLUMNS)
+    files, folder = filesystem(spark, f"{path}/alerts")
+    if not files.exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/alerts").select(ALERT_COLUMNS)

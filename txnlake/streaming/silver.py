@@ -33,9 +33,19 @@ PAYLOAD = [n for n, _ in TXN_WIRE_FIELDS if n != "transaction_id"]
 REPLAY_KEY = ["transaction_id", "__source_ts_ms", "__op", "_change_fp"]
 
 
+ADDED = [n for n, _ in schemas.EVOLVED_TRANSACTION_FIELDS]
+
+
+def with_added_fields(bronze: DataFrame) -> DataFrame:
+    """Add the fields that transactions gained later, read from the kept message text."""
+    row = ", ".join(f"{n}: string" for n in ADDED)
+    message = F.from_json("raw_json", f"struct<{row}, payload: struct<{row}>>")
+    return bronze.withColumns({n: F.coalesce(message["payload"][n], message[n]) for n in ADDED})
+
+
 def with_change_identity(changes: DataFrame) -> DataFrame:
     """Add ``_change_fp``: with id, commit time and op it identifies a change."""
-    return changes.withColumn("_change_fp", cdc.payload_fingerprint(PAYLOAD))
+    return with_added_fields(changes).withColumn("_change_fp", cdc.payload_fingerprint(PAYLOAD + ADDED)).drop(*ADDED)
 
 
 def log_candidates(bronze: DataFrame) -> DataFrame:
@@ -52,12 +62,12 @@ def log_rows(changes: DataFrame, now=None) -> DataFrame:
 def silver_log_batch(bronze: DataFrame, now=None) -> DataFrame:
     """The whole change log computed in one batch job from all of Bronze.
 
-    The log keeps exactly the change's identity columns (id, commit time, op
-    and payload), so removing identical rows of that projection is replay
-    removal; it runs as a hash aggregate.
+    Removing rows that are identical in id, commit time, op and the whole
+    payload is replay removal; it runs as a hash aggregate.
     """
     candidates = cdc.filter_ops(bronze, cdc.LOG_OPS).filter(F.col("amount") > 0)
-    return log_rows(candidates.select([n for n, _ in TXN_WIRE_FIELDS] + ["__op", "__source_ts_ms"]).distinct(), now)
+    identity = [n for n, _ in TXN_WIRE_FIELDS] + ["__op", "__source_ts_ms"] + ADDED
+    return log_rows(with_added_fields(candidates).select(identity).distinct(), now)
 
 
 def start_silver_log(bronze_stream: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
