@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ["txns", "accounts", "payments", "fraud_flags", "cdc_messages"]
+TABLES = ["txns", "accounts", "payments", "fraud_flags", "cdc_messages", "card_txns"]
 
 
 def duck(tables_dir: str):

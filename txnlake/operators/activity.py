@@ -6,6 +6,7 @@
   transaction that investigators flagged, and how many flags no clause caught.
 * :func:`capture_lag` - how long change records take from commit to the broker.
 * :func:`flag_review_backlog` - flags still waiting for review, by reason and age.
+* :func:`transaction_bursts` - accounts making several transactions in quick succession.
 """
 
 from __future__ import annotations
@@ -136,3 +137,22 @@ def flag_review_backlog(fraud_flags: DataFrame, as_of) -> DataFrame:
         F.count_distinct("account_id").alias("accounts"),
         F.min("created_at").alias("oldest_flag"),
     )
+
+
+def transaction_bursts(txns: DataFrame, gap: str = "10 minutes", least: int = 3) -> DataFrame:
+    """Runs of at least ``least`` transactions of an account, each within ``gap`` of the one before.
+
+    A burst is a session window. Its countries are gathered as a set, which the
+    number of countries bounds. Rows without a time are left out.
+    """
+    fields = ["transaction_id", "account_id", "created_at", "amount", "status", "location_country"]
+    timed = distinct_rows(txns.filter(F.col("created_at").isNotNull() & F.col("account_id").isNotNull()).select(fields))
+    bursts = timed.groupBy("account_id", F.session_window("created_at", gap)).agg(
+        F.min("created_at").alias("burst_start"),
+        F.max("created_at").alias("burst_end"),
+        F.count(F.lit(1)).alias("txn_count"),
+        F.sum("amount").cast("decimal(25,2)").alias("total_amount"),
+        count_if(is_status("flagged")).alias("flagged_count"),
+        F.size(F.collect_set("location_country")).cast("long").alias("country_count"),
+    )
+    return bursts.filter(F.col("txn_count") >= least).drop("session_window")

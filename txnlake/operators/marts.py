@@ -117,6 +117,67 @@ def account_risk_profile(staged: DataFrame, staged_accounts: DataFrame, **join_o
     return join_dimension(profiled, holders, "account_id", "inner", **join_options)
 
 
+PROFILE_FIELDS = ["account_risk_tier", "avg_risk_score", "total_transactions"]
+TIER_ORDER = ["low_risk", "medium_risk", "high_risk"]
+
+
+def risk_movement(before: DataFrame, after: DataFrame) -> DataFrame:
+    """How each account's risk moved between two risk profiles.
+
+    ``movement`` is ``new`` or ``gone`` for an account in only one of them, else
+    ``up``, ``down`` or ``same`` by risk tier.
+    """
+    old, new = (
+        p.select("account_id", F.struct(*PROFILE_FIELDS).alias(name)) for p, name in ((before, "old"), (after, "new"))
+    )
+
+    def place(tier):
+        return F.array_position(F.array(*map(F.lit, TIER_ORDER)), F.col(tier))
+
+    step = place("new.account_risk_tier") - place("old.account_risk_tier")
+    return old.join(new, "account_id", "full_outer").select(
+        "account_id",
+        F.col("old.account_risk_tier").alias("tier_before"),
+        F.col("new.account_risk_tier").alias("tier_after"),
+        F.col("old.avg_risk_score").alias("avg_risk_before"),
+        F.col("new.avg_risk_score").alias("avg_risk_after"),
+        F.coalesce("old.total_transactions", F.lit(0).cast("long")).alias("transactions_before"),
+        F.coalesce("new.total_transactions", F.lit(0).cast("long")).alias("transactions_after"),
+        F.when(F.col("old").isNull(), "new")
+        .when(F.col("new").isNull(), "gone")
+        .when(step > 0, "up")
+        .when(step < 0, "down")
+        .otherwise("same")
+        .alias("movement"),
+    )
+
+
+MERCHANT_INPUT = ["merchant", "status", "risk_score", "is_international"]
+
+
+def merchant_risk_profile(staged: DataFrame) -> DataFrame:
+    """One row per merchant: transactions, mean risk, flagged and international shares.
+
+    Names that differ only in case or blanks are one merchant; missing and blank
+    names are ``unknown``.
+    """
+    name = F.lower(F.trim(F.regexp_replace("merchant", " +", " ")))
+    per_merchant = staged.groupBy(F.coalesce(F.nullif(name, F.lit("")), F.lit("unknown")).alias("merchant")).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum("risk_score").alias("_risk_sum"),
+        F.count("risk_score").alias("_risk_n"),
+        count_if(F.col("status") == "flagged").alias("_flagged"),
+        count_if(F.col("is_international")).alias("_international"),
+    )
+    return per_merchant.select(
+        "merchant",
+        "total_transactions",
+        exact_mean("_risk_sum", "_risk_n", 3, 3).cast("decimal(4,3)").alias("avg_risk_score"),
+        exact_ratio(F.col("_flagged") * 100, "total_transactions", 2).cast("decimal(5,2)").alias("flagged_pct"),
+        exact_ratio(F.col("_international") * 100, "total_transactions", 2).cast("decimal(5,2)").alias("international_pct"),
+    )
+
+
 SUMMARY_KEYS = ["txn_date", "txn_type", "category", "account_type"]
 # Staged columns each mart reads.
 PROFILE_INPUT = ["account_id", "risk_score", "amount", "status", "is_international", "txn_hour", "txn_timestamp"]

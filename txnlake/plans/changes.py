@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake import schemas
-from txnlake.operators import activity, cdc, cleaning, evolution
+from txnlake.operators import activity, cdc, cleaning, evolution, history, marts
 from txnlake.operators.relational import distinct_rows
+from txnlake.operators.staging import stage_accounts, stage_transactions
 from txnlake.plans.common import tables
-from txnlake.session import scratch_path
-from txnlake.sinks import read_latest, write_version
+from txnlake.session import checkpoint_root, scratch_path
+from txnlake.sinks import complete_versions, read_latest, write_version
 from txnlake.sources import changes as ch
 
 SNAPSHOT_AS_OF = datetime(2024, 3, 25, 0, 0, 0, tzinfo=timezone.utc)
@@ -158,3 +159,48 @@ def capture_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     meta = F.from_json("row_json", "__source_ts_ms long")
     parsed = routed.filter(~F.col("is_corrupt")).withColumn("__source_ts_ms", meta["__source_ts_ms"])
     return activity.capture_lag(parsed)
+
+
+def account_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every account with the time in which it held."""
+    t = tables(spark, tables_dir)
+    parsed = ch.valid_changes(ch.parse_changes(t.change_records, "accounts"))
+    changes = cdc.typed_changes(cdc.filter_ops(parsed, cdc.ALL_OPS), "accounts")
+    return history.versions(t.accounts, changes, "account_id", [n for n, _ in schemas.ACCOUNT_FIELDS])
+
+
+def blocked_account_activity(spark: SparkSession, tables_dir: str, since=SNAPSHOT_AS_OF) -> DataFrame:
+    """Transactions made while their account was frozen or closed, from the start of capture on."""
+    recent = apply_changes(spark, tables_dir).filter(F.col("created_at") >= F.lit(since).cast("timestamp"))
+    txns = recent.select("transaction_id", "account_id", "txn_type", "amount", "status", "created_at")
+    found = history.activity_while(txns, account_history(spark, tables_dir), ["frozen", "closed"])
+    return found.select(*txns.columns, "account_status", "status_from")
+
+
+def unreadable_changes(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> DataFrame:
+    """Quarantine unreadable change records; list the rows that they leave out of date.
+
+    The records are written whole to the folder ``quarantine`` (a new one if not given).
+    """
+    path = quarantine or scratch_path(spark, "quarantine")
+    records = ch.route_changes(_records(spark, tables_dir))
+    unreadable = ch.with_row_json(records.filter(F.col("value").isNotNull())).filter("is_corrupt")
+    unreadable.select(*records.columns).write.mode("overwrite").parquet(path)
+    return history.outdated_rows(records, spark.read.parquet(path))
+
+
+def refresh_risk_profiles(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Rebuild the account risk mart from the current tables and show how each account's risk moved.
+
+    The mart is a table of numbered versions in the folder ``target``; each run
+    replaces the newest. Without ``target`` it lasts as long as the session's checkpoint folder.
+    """
+    t = tables(spark, tables_dir)
+    path = target or f"{checkpoint_root(spark)}/txnlake/marts/account_risk_profile"
+
+    def profile(txns, accounts):
+        return marts.account_risk_profile(stage_transactions(txns, marts.PROFILE_INPUT), stage_accounts(accounts))
+
+    after = profile(apply_changes(spark, tables_dir), touch_updated_at(spark, tables_dir))
+    write_version(after, path, max(complete_versions(spark, path), default=0) + 1)
+    return marts.risk_movement(profile(t.transactions, t.accounts), read_latest(spark, path))

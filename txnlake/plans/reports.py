@@ -175,3 +175,15 @@ def flag_review_backlog(spark, tables_dir) -> DataFrame:
     flags = tables(spark, tables_dir).fraud_flags
     as_of = flags.select(F.max("created_at")).scalar()
     return activity.flag_review_backlog(flags, as_of)
+
+
+def merchant_risk_profile(spark, tables_dir) -> DataFrame:
+    """Risk of every merchant over account and card transactions, however its name is spelled."""
+    t = tables(spark, tables_dir)
+    staged = [_stage_transactions(x, marts.MERCHANT_INPUT) for x in (t.transactions, t.card_transactions)]
+    return marts.merchant_risk_profile(staged[0].unionByName(staged[1]))
+
+
+def transaction_bursts(spark, tables_dir) -> DataFrame:
+    """Accounts making three or more transactions in quick succession."""
+    return activity.transaction_bursts(tables(spark, tables_dir).transactions)

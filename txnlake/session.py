@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    # Sessions of a busy key are merged inside each task before the shuffle.
+    "spark.sql.sessionWindow.merge.sessions.in.local.partition": "true",
     # Change messages are parsed once into all their fields. With this rule on,
     # Catalyst rewrites every field access into its own single-field parse, so
     # each message would be parsed once per field (about 20 times).

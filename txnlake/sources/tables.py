@@ -69,6 +69,11 @@ class SourceTables:
     def transactions(self) -> DataFrame:
         return self._read("transactions", schemas.TRANSACTION_FIELDS)
 
+    @property
+    def card_transactions(self) -> DataFrame:
+        """Card transactions cleared by a second processor, in the same columns."""
+        return self._read("card_txns", schemas.TRANSACTION_FIELDS)
+
     @property
     def accounts(self) -> DataFrame:
         return self._read("accounts", schemas.ACCOUNT_FIELDS)
