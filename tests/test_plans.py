@@ -103,3 +103,8 @@ def test_marts_and_alerts_agree_on_the_salted_path(spark):
     plain = sorted(alerts.detect_alerts(t.transactions, t.accounts).collect(), key=key)
     salted = sorted(alerts.detect_alerts(t.transactions, t.accounts, **forced).collect(), key=key)
     assert plain == salted
+
+
+def test_required_columns_are_checked_in_one_scan(spark):
+    text = plan(quality_jobs.check_not_null(spark, data_dir("sf0.001")))
+    assert text.count("FileScan") == 2  # transactions and accounts

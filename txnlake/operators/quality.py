@@ -19,15 +19,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from txnlake import schemas
-from txnlake.operators.relational import broadcast_if_small, count_if, join_dimension
+from txnlake.operators.relational import broadcast_if_small, count_if, join_dimension, orphans
 from txnlake.session import checkpoint_root
 
 # ---------------------------------------------------------------- row checks
 
 
-def not_null(df: DataFrame, col: str, name: str, id_col: str) -> DataFrame:
-    """Rows with NULL in ``col``: (check_name, row_id)."""
-    return df.filter(F.col(col).isNull()).select(F.lit(name).alias("check_name"), F.col(id_col).cast("long").alias("row_id"))
+def not_null(df: DataFrame, columns, table: str, id_col: str) -> DataFrame:
+    """Every NULL in ``columns``, found in one scan: (check_name ``<table>.<column>``, row_id)."""
+    missing = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(f"{table}.{c}")) for c in columns]))
+    return df.select(F.explode(missing).alias("check_name"), F.col(id_col).cast("long").alias("row_id"))
 
 
 def unique(df: DataFrame, col: str, name: str) -> DataFrame:
@@ -41,14 +42,17 @@ def unique(df: DataFrame, col: str, name: str) -> DataFrame:
     )
 
 
-def accepted_values(df: DataFrame, col: str, values, name: str) -> DataFrame:
-    """Non-NULL values outside ``values`` (exact match) with their row counts."""
-    return (
-        df.filter(F.col(col).isNotNull() & ~F.col(col).isin(list(values)))
-        .groupBy(F.col(col).cast("string").alias("value"))
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("check_name"), "value", "row_count")
-    )
+def accepted_values(df: DataFrame, allowed: dict, table: str) -> DataFrame:
+    """Non-NULL values outside each column's ``allowed`` list (exact match) with their row counts, in one scan."""
+    offending = [
+        F.when(
+            F.col(c).isNotNull() & ~F.col(c).isin(list(values)),
+            F.struct(F.lit(f"{table}.{c}").alias("check_name"), F.col(c).cast("string").alias("value")),
+        )
+        for c, values in allowed.items()
+    ]
+    found = df.select(F.explode(F.array_compact(F.array(*offending))).alias("found")).select("found.*")
+    return found.groupBy("check_name", "value").agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def expression_is_true(df: DataFrame, rule: str, predicate: Column, tested: str, id_col: str) -> DataFrame:
@@ -60,8 +64,7 @@ def expression_is_true(df: DataFrame, rule: str, predicate: Column, tested: str,
 
 def relationships(df: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
     """Rows whose non-NULL ``col`` has no parent row."""
-    parents = parent.select(F.col(key).alias(col)).filter(F.col(col).isNotNull()).distinct()
-    return df.filter(F.col(col).isNotNull()).join(parents, col, "left_anti")
+    return orphans(df, col, parent, key)
 
 
 def freshness(df: DataFrame, ts: str, as_of, name: str, warn_after: int = 120, error_after: int = 300) -> DataFrame:

@@ -133,9 +133,11 @@ def with_account(
 
 
 def orphans(child: DataFrame, fk: str, parent_keys: DataFrame, pk: str) -> DataFrame:
-    """Child rows whose non-NULL ``fk`` has no parent with that ``pk``."""
-    parents = parent_keys.select(F.col(pk).alias(fk)).distinct()
-    return child.filter(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
+    """Child rows whose non-NULL ``fk`` has no parent with that ``pk``.
+
+    Parents may repeat. A reference that a large share of the rows has in common is spread over tasks.
+    """
+    return join_dimension(child.filter(F.col(fk).isNotNull()), parent_keys.select(F.col(pk).alias(fk)), fk, "left_anti")
 
 
 def top_k(df: DataFrame, order: list, k: int) -> DataFrame:

@@ -30,8 +30,10 @@ def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     txns, accounts = t.transactions, t.accounts
     return _union(
-        [q.not_null(txns, c, f"txns.{c}", "transaction_id") for c in ("transaction_id", "account_id", "amount", "risk_score")]
-        + [q.not_null(accounts, "account_id", "accounts.account_id", "account_id")]
+        [
+            q.not_null(txns, ["transaction_id", "account_id", "amount", "risk_score"], "txns", "transaction_id"),
+            q.not_null(accounts, ["account_id"], "accounts", "account_id"),
+        ]
     )
 
 
@@ -53,12 +55,11 @@ def check_accepted_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = tables(spark, tables_dir)
     return _union(
         [
-            q.accepted_values(t.transactions, "txn_type", schemas.TXN_TYPES, "txns.txn_type"),
-            q.accepted_values(t.transactions, "status", schemas.TXN_STATUSES, "txns.status"),
-            q.accepted_values(t.accounts, "account_type", schemas.ACCOUNT_TYPES, "accounts.account_type"),
-            q.accepted_values(t.accounts, "status", schemas.ACCOUNT_STATUSES, "accounts.status"),
-            q.accepted_values(t.payments, "payment_method", schemas.PAYMENT_METHODS, "payments.payment_method"),
-            q.accepted_values(t.payments, "status", schemas.PAYMENT_STATUSES, "payments.status"),
+            q.accepted_values(t.transactions, {"txn_type": schemas.TXN_TYPES, "status": schemas.TXN_STATUSES}, "txns"),
+            q.accepted_values(t.accounts, {"account_type": schemas.ACCOUNT_TYPES, "status": schemas.ACCOUNT_STATUSES}, "accounts"),
+            q.accepted_values(
+                t.payments, {"payment_method": schemas.PAYMENT_METHODS, "status": schemas.PAYMENT_STATUSES}, "payments"
+            ),
         ]
     )
 
