@@ -73,6 +73,7 @@ def kneser_ney(counts: DataFrame) -> DataFrame:
     and `value`. A probability is its n-gram's value plus the history's weight
     times the probability one order lower; below single bytes all are equally likely.
     """
+    counts = stored(counts, "counts")  # every order below is counted from these
     levels = [counts.select(F.lit(ORDER).alias("order"), "gram", "n")]
     for n in range(ORDER - 1, 0, -1):  # lower orders count the different bytes seen before
         levels.append(
