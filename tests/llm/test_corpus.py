@@ -223,6 +223,16 @@ def test_benchmark_passages_are_found_when_reworded(spark, texts):
     assert decontamination.contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_passages_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(4)
+    items = [sentence(rng, rng.randint(15, 59), [f"w{i}" for i in range(5000)]) for _ in range(2000)]
+    rows = [(i, " ".join([sentence(rng, i, ["n1", "n2"]), items[i], sentence(rng, 40, ["n3", "n4"])])) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contaminated(docs, benchmark).collect()}
+    assert got == {(i, i) for i in range(60)}
+
+
 def test_quality_model_rejects_text_unlike_trusted(spark):
     rng = random.Random(2)
     words = ["".join(rng.choice("aeioulmnrst") for _ in range(5)) for _ in range(80)]

@@ -3,7 +3,9 @@
 Benchmark passages and stretches of documents are TF-IDF vectors over hashed
 words, projected on the leading singular directions of the benchmark. These come
 from a randomised decomposition whose products are summed over tasks. Stretches
-near a passage by cosine are candidates; word sequences then decide.
+near a passage by cosine are candidates. The directions keep little of a passage
+once the benchmark is large, so stretches around enough of a passage's rarest
+words are candidates as well. Word sequences then decide.
 """
 
 from __future__ import annotations
@@ -154,6 +156,55 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
     return int(row[-1])
 
 
+class RareWords(NamedTuple):
+    """The rarest words of every passage: so many that any text with the passage has `least` of them.
+
+    If a text has `share` of a passage's words, it lacks the others at most. Of
+    any larger choice of words it therefore has some.
+    """
+
+    keys: np.ndarray  # sorted; a word has a row for every passage it was chosen for
+    item: np.ndarray
+    least: np.ndarray
+    length: np.ndarray
+    marked: np.ndarray  # features with such a word
+
+    @classmethod
+    def of(cls, words: list[np.ndarray], weight: np.ndarray, share: float) -> RareWords:
+        length = np.array([len(w) for w in words], np.int64)
+        needed = np.maximum(np.ceil(share * length - 1e-9).astype(np.int64), 1)
+        least = np.minimum(needed, 1 + needed // 5)  # more leave fewer candidates, but take in common words
+        chosen = [
+            np.unique(w[np.argsort(-weight[features(w)], kind="stable")[:n]])
+            for w, n in zip(words, length - needed + least)
+        ]
+        keys = np.concatenate([np.zeros(0, np.uint64), *chosen])
+        item = np.repeat(np.arange(len(words)), [len(c) for c in chosen])
+        sort = np.argsort(keys, kind="stable")
+        marked = np.zeros(FEATURES, bool)
+        marked[features(keys)] = True
+        return cls(keys[sort], item[sort], least, length, marked)
+
+    def near(self, keys, edges, start, stop, text) -> tuple[np.ndarray, np.ndarray]:
+        """Stretches, and the passages with enough rare words within a passage's length of them."""
+        at = np.flatnonzero(self.marked[features(keys)])
+        first, last = np.searchsorted(self.keys, keys[at]), np.searchsorted(self.keys, keys[at], "right")
+        n = last - first
+        item = self.item[np.repeat(first - np.cumsum(n) + n, n) + np.arange(int(n.sum()))]
+        place, size = np.repeat(at, n), len(keys) + 1
+        found = np.sort(item * size + place)
+        item, place = found // size, found % size
+        owner = np.searchsorted(edges, place, "right") - 1
+        stretch = np.searchsorted(text, owner) + (place - edges[owner]) // (STRETCH // 2)
+        stretch = np.minimum(stretch, np.searchsorted(text, owner, "right") - 1)
+        pairs = np.unique(item * (len(start) + 1) + stretch)
+        item, stretch = pairs // (len(start) + 1), pairs % (len(start) + 1)
+        a = np.maximum(edges[text[stretch]], start[stretch] - self.length[item])
+        b = np.minimum(edges[text[stretch] + 1], stop[stretch] + self.length[item])
+        enough = np.searchsorted(found, item * size + b) - np.searchsorted(found, item * size + a) >= self.least[item]
+        return stretch[enough], item[enough]
+
+
 class Passages(NamedTuple):
     """What a worker needs to find benchmark passages; bounded by the benchmark."""
 
@@ -164,6 +215,7 @@ class Passages(NamedTuple):
     owner: np.ndarray
     words: list[np.ndarray]
     ids: list[int]
+    rare: RareWords
 
 
 def passages_in(
@@ -174,21 +226,22 @@ def passages_in(
     start, stop, text = stretches(own.keys, own.text)
     edges = np.searchsorted(own.text, np.arange(texts.rows.num_rows + 1))
     step = max(1, (1 << 22) // max(len(sought.wanted), 1))  # stretches compared at a time
-    best: dict[tuple[int, int], float] = {}
+    candidates = set(zip(*(x.tolist() for x in sought.rare.near(own.keys, edges, start, stop, text))))
     for i in range(0, len(start), step):
         near = vectors(own.keys, start[i : i + step], stop[i : i + step], sought.weight, directions) @ sought.wanted.T
-        for at, passage in zip(*np.nonzero(near >= cosine)):
-            t, item = int(text[i + at]), int(sought.owner[passage])
-            words = sought.words[item]
-            a = max(edges[t], start[i + at] - len(words))
-            around = own.keys[a : min(edges[t + 1], stop[i + at] + len(words))]
-            least = min(verbatim, reworded) * len(words)
-            if (words[:, None] == around).any(1).sum() < least:  # too few of its words, in whatever order
-                continue
-            share = common_words(words, around) / len(words)
-            answer = words[-max(1, len(words) // 4) :]
-            if share >= verbatim or share >= reworded and common_words(answer, around) >= reworded * len(answer):
-                best[t, item] = max(share, best.get((t, item), 0))
+        at, passage = np.nonzero(near >= cosine)
+        candidates.update(zip((i + at).tolist(), sought.owner[passage].tolist()))
+    best: dict[tuple[int, int], float] = {}
+    for at, item in candidates:
+        t, words = int(text[at]), sought.words[item]
+        around = own.keys[max(edges[t], start[at] - len(words)) : min(edges[t + 1], stop[at] + len(words))]
+        least = min(verbatim, reworded) * len(words)
+        if (words[:, None] == around).any(1).sum() < least:  # too few of its words, in whatever order
+            continue
+        share = common_words(words, around) / len(words)
+        answer = words[-max(1, len(words) // 4) :]
+        if share >= verbatim or share >= reworded and common_words(answer, around) >= reworded * len(answer):
+            best[t, item] = max(share, best.get((t, item), 0))
     return best
 
 
@@ -224,7 +277,9 @@ def contaminated(
     wanted = vectors(keys, start, stop, weight, Directions.of(weight, used, rows))
     wanted /= np.maximum(np.linalg.norm(wanted, axis=1, keepdims=True), 1e-6)
     words = np.split(keys, np.searchsorted(text, np.arange(1, len(items)))) if items else []
-    shared = spark.sparkContext.broadcast(Passages(weight, used, rows, wanted, owner, words, [i for i, _ in items]))
+    rare = RareWords.of(words, weight, min(verbatim, reworded))
+    ids = [i for i, _ in items]
+    shared = spark.sparkContext.broadcast(Passages(weight, used, rows, wanted, owner, words, ids, rare))
 
     def run(batches):
         sought = shared.value
