@@ -245,6 +245,21 @@ def test_quality_model_rejects_text_unlike_trusted(spark):
     assert sum(kept[i] for i in range(200)) >= 196
 
 
+def test_quality_model_rejects_one_word_over_and_over(spark):
+    rng = random.Random(6)
+    words = ["".join(rng.choice("aeioulmnrst") for _ in range(5)) for _ in range(60)]
+    rows = []
+    for i in range(200):  # each word is followed by one of the next three
+        at = np.cumsum([rng.randint(1, 3) for _ in range(80)]) % len(words)
+        rows.append((i, " ".join(words[j] for j in at), "en"))
+    rows += [(1000 + i, " ".join([words[i]] * 80), "en") for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, 1) for i in range(200)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality_model.classify(docs, labels).collect()}
+    assert sum(kept[1000 + i] for i in range(20)) <= 1
+    assert sum(kept[i] for i in range(200)) >= 196
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_rules.apply_rules(empty).count() == 0

@@ -1,7 +1,7 @@
 """Quality classifier: how surprising a text's spelling is to a model of trusted text.
 
 The model is an interpolated modified Kneser-Ney n-gram model over the bytes of
-words. Counts and discounts are plain Spark aggregates over (n-gram, count)
+words. Histories run across words, so it also knows which may follow which. Counts and discounts are plain Spark aggregates over (n-gram, count)
 tables. Blocks of documents look up their distinct n-grams in shards of the
 model, so no worker holds all of it. A text is rejected if its perplexity is
 above a quantile, per language, of trusted texts that the model hasn't seen.
@@ -15,42 +15,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.packed import Blocks, answered, pack, questions, stored, unpack
-from txnlake.llm.text import Texts, mix, runs, split_words
+from txnlake.llm.text import SPACE, Texts, mix, runs, split_words
 
 ORDER = 5
 WEIGHT = 1 << 56  # marks the key of a history's interpolation weight
 
 
 class Spelling:
-    """The distinct words of some texts and their n-grams.
+    """The n-grams of some texts, one for every byte of a word and the blank after it.
 
-    An n-gram of bytes is one integer, the newest byte lowest. Words are preceded
-    by blanks and closed by one.
+    An n-gram of bytes is one integer, the newest byte lowest. Words are parted
+    by one blank, whatever stood there; a text is preceded by blanks.
     """
 
     def __init__(self, texts: Texts):
         words = split_words(texts)
-        _, first, self.word = np.unique(words.keys, return_index=True, return_inverse=True)
-        self.text, self.n_texts = words.text, len(texts.offsets) - 1
-        start, length = words.start[first], (words.stop - words.start)[first]
-        step = length + ORDER
-        place = np.cumsum(step) - step
-        data = np.full(int(step.sum()) + ORDER, 32, np.uint64)
+        length = words.stop - words.start
+        before = np.where(np.diff(words.text, prepend=-1) > 0, ORDER - 1, 0)
+        step = before + length + 1
+        place = np.cumsum(step) - step + before
+        data = np.full(int(step.sum()), 32, np.uint64)
         inside = np.arange(int(length.sum())) - np.repeat(np.cumsum(length) - length, length)
-        data[np.repeat(place + ORDER - 1, length) + inside] = texts.data[np.repeat(start, length) + inside]
-        self.length = length + 1
-        self.begin = np.cumsum(self.length) - self.length
-        at = np.repeat(place + ORDER - 1 - self.begin, self.length) + np.arange(int(self.length.sum()))
-        self.grams = np.zeros(len(at), np.uint64)
-        for i in range(ORDER):
-            self.grams |= data[at - i] << np.uint64(8 * i)
+        data[np.repeat(place, length) + inside] = texts.data[~SPACE[texts.data]]
+        grams = data.copy()
+        for i in range(1, ORDER):
+            grams[i:] |= data[:-i] << np.uint64(8 * i)
+        counted = np.ones(len(grams), bool)
+        heads = place[before > 0]
+        for i in range(1, ORDER):
+            counted[heads - i] = False
+        self.grams = grams[counted]
+        self.size = np.bincount(words.text, length + 1, len(texts.offsets) - 1).astype(np.int64)
 
     def counts(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distinct n-grams with their occurrences in the marked texts."""
-        uses = np.bincount(self.word[texts[self.text]], minlength=len(self.length))
-        grams, which = np.unique(self.grams, return_inverse=True)
-        n = np.bincount(which, np.repeat(uses, self.length), len(grams)).astype(np.int64)
-        return grams[n > 0], n[n > 0]
+        return np.unique(self.grams[np.repeat(texts, self.size)], return_counts=True)
 
 
 def lookup_keys(grams: np.ndarray) -> np.ndarray:
@@ -184,12 +183,11 @@ def perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
         for first, last, s in spellings:
             if not len(s.grams):
                 continue
-            of_word = np.add.reduceat(bits[np.searchsorted(every, s.grams)], s.begin)
-            size = np.bincount(s.text, s.length[s.word], s.n_texts)
-            total = np.bincount(s.text, of_word[s.word], s.n_texts)
-            n_bytes[first:last] = size
-            with np.errstate(invalid="ignore"):
-                out[first:last] = np.exp2(-total / size)
+            some = np.flatnonzero(s.size)
+            begin = np.cumsum(s.size) - s.size
+            total = np.add.reduceat(bits[np.searchsorted(every, s.grams)], begin[some])
+            n_bytes[first:last] = s.size
+            out[first + some] = np.exp2(-total / s.size[some])
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(n_bytes), pa.array(out, from_pandas=True)],
             ["id", "n_bytes", "perplexity"],
@@ -200,17 +198,15 @@ def perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     return result
 
 
-def classify(
-    docs: DataFrame, labels: DataFrame, quantile: float = 0.99, margin: float = 1.1, id_col: str = "doc_id"
-) -> DataFrame:
+def classify(docs: DataFrame, labels: DataFrame, quantile: float = 0.99, id_col: str = "doc_id") -> DataFrame:
     """`doc_id`, `perplexity`, `threshold` and `kept` for every row of `docs` (id, `text`, `lang`).
 
     `labels` (`doc_id`, `quality`) marks trusted texts with quality 1. Four fifths
-    of them train the model; of the others, the `quantile` of perplexity per
-    language, times `margin`, is the threshold. It is wider for short texts, whose
-    perplexity varies more. A language without such texts,
-    null included, takes the highest threshold of all. Texts without words are
-    not kept. If nothing is trusted, every text with words is kept.
+    of them train the model; of the others, the threshold keeps the share `quantile`
+    per language. It is wider for short texts, whose perplexity varies more. A
+    language without such texts, null included, takes the highest threshold of all.
+    Texts without words are not kept. If nothing is trusted, every text with words
+    is kept.
     """
     trusted = labels.filter("quality = 1").select("doc_id")
     training = F.pmod(F.xxhash64("doc_id"), F.lit(5)) != 0
@@ -220,16 +216,19 @@ def classify(
         rated["doc_id"], "n_bytes", "perplexity", "lang"
     )
     fresh = rated.join(trusted.filter(~training).distinct(), "doc_id", "left_semi")
+    width = 1 + 4 / F.sqrt(F.greatest("n_bytes", F.lit(1)))
+    highest = F.percentile_approx(F.col("perplexity") / width, quantile, 10000)
+    highest *= 1 + 1 / F.count("perplexity")  # the quantile of a few texts is too low
     limits = {
-        r["lang"]: r["threshold"] * margin
-        for r in fresh.groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 10000).alias("threshold")).collect()
+        r["lang"]: r["threshold"]
+        for r in fresh.groupBy("lang").agg(highest.alias("threshold")).collect()
         if r["threshold"] is not None
     }  # one row per language
     limit = F.lit(max(limits.values(), default=float("inf")))
     for lang, value in limits.items():
         if lang is not None:
             limit = F.when(F.col("lang") == lang, value).otherwise(limit)
-    limit = limit * (1 + 4 / F.sqrt(F.greatest("n_bytes", F.lit(1))))
+    limit = limit * width
     return rated.select(
         "doc_id",
         "perplexity",
