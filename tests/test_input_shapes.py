@@ -55,6 +55,10 @@ def test_retried_batches_with_fewer_rows_leave_nothing_old(spark, tmp_path):
     append_batches(rows, path, ["day"])
     append_batches(rows.filter("n = 2"), path, ["day"])
     assert sorted(r.n for r in spark.read.parquet(path).collect()) == [2, 3]
+    append_batches(rows.withColumn("batch_id", F.col("batch_id") + 1), path, ["day"])  # one batch is new, one known
+    assert sorted((r.batch_id, r.n) for r in spark.read.parquet(path).collect()) == [(0, 2), (1, 1), (1, 2), (2, 3)]
+    folders = {tuple(p.relative_to(path).parts[:2]) for p in (tmp_path / "batches").rglob("*.parquet")}
+    assert folders == {("batch_id=0", "day=b"), ("batch_id=1", "day=a"), ("batch_id=1", "day=b"), ("batch_id=2", "day=a")}
 
 
 def test_a_repeated_primary_key_is_marked_once(spark):

@@ -108,8 +108,8 @@ def alert_pages(alerts: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     )
 
 
-def alerts_after(alerts: DataFrame, cursor=None, limit: int = PAGE_SIZE) -> DataFrame:
-    """The first ``limit`` alerts strictly after ``cursor`` = (created_at, transaction_id)."""
+def alerts_after(alerts: DataFrame, cursor=None, limit: int | None = PAGE_SIZE) -> DataFrame:
+    """The first ``limit`` alerts strictly after ``cursor`` = (created_at, transaction_id); all, unordered, if None."""
     timed = alerts.filter(F.col("created_at").isNotNull())
     if cursor is not None:
         ts, tid = cursor
@@ -117,6 +117,8 @@ def alerts_after(alerts: DataFrame, cursor=None, limit: int = PAGE_SIZE) -> Data
         timed = timed.filter(
             (F.col("created_at") > ts_col) | ((F.col("created_at") == ts_col) & (F.col("transaction_id") > tid))
         )
+    if limit is None:
+        return timed
     return timed.orderBy(F.col("created_at").asc(), F.col("transaction_id").asc()).limit(limit)
 
 

@@ -135,8 +135,17 @@ def detect_alerts(spark, tables_dir) -> DataFrame:
     return al.detect_alerts(t.transactions, t.accounts)
 
 
-def alert_pages(spark, tables_dir) -> DataFrame:
-    return al.alert_pages(detect_alerts(spark, tables_dir))
+def alert_pages(spark, tables_dir, cursor_path: str | None = None) -> DataFrame:
+    """Pages of the alerts after the cursor stored in ``cursor_path``, which then moves past them.
+
+    Without a path, paging starts before the first alert.
+    """
+    cursor = al.AlertCursor(spark, cursor_path or scratch_path(spark, "alert-cursor"))
+    pages = al.alert_pages(al.alerts_after(detect_alerts(spark, tables_dir), cursor.load(), limit=None))
+    last = pages.agg(F.max(F.struct("created_at", "transaction_id")).alias("at")).first()["at"]
+    if last is not None:
+        cursor.save(tuple(last))
+    return pages
 
 
 def alert_messages(spark, tables_dir) -> DataFrame:

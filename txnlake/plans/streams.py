@@ -32,25 +32,34 @@ def _run(q) -> None:
 
 # One lake per session and export folder: every call brings it up to date with
 # the input (each stage processes only what its checkpoint has not seen) and
-# then reads the table asked for, as jobs on a deployed lake would.
+# then reads the table asked for, as jobs on a deployed lake would. A file stream
+# reads every path once, so a lake is built anew when a file it has read has changed.
 _LAKES = {}
 _LAKE_LOCK = threading.Lock()
 
 
-def lake(spark: SparkSession, tables_dir: str) -> Pipeline:
-    """The session's pipeline over ``tables_dir``, caught up with its change topic.
+def _caught_up(spark: SparkSession, tables_dir: str, catch_up) -> Pipeline:
+    """The session's pipeline over ``tables_dir`` after ``catch_up(pipeline, tables)``.
 
     Catch-up runs are serialised: two streams must never share a checkpoint.
     """
     key = (spark.sparkContext.applicationId, tables_dir)
+    source = tables(spark, tables_dir)
     with _LAKE_LOCK:
-        p = _LAKES.get(key)
-        if p is None:
-            p = _LAKES[key] = Pipeline(spark, scratch_path(spark, "lake"))
-        p.run_available(tables(spark, tables_dir).change_records_stream())
+        files = source.export_files()
+        known, p = _LAKES.get(key, ({}, None))
+        if p is None or not known.items() <= files.items():
+            p = Pipeline(spark, scratch_path(spark, "lake"))
+        _LAKES[key] = files, p
+        catch_up(p, source)
     return p
 
 
+def lake(spark: SparkSession, tables_dir: str) -> Pipeline:
+    """The session's pipeline over ``tables_dir``, caught up with its change topic."""
+    return _caught_up(spark, tables_dir, lambda p, source: p.run_available(source.change_records_stream()))
+
+
 def bronze_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The transactions change topic ingested as a stream into the raw change table."""
     return lake(spark, tables_dir).bronze()
@@ -109,11 +118,13 @@ def large_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
 def silver_current_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current cleaned state of every live transaction: the pre-capture table
     plus every captured change, brought up to date with the change topic."""
-    p = lake(spark, tables_dir)
     txns = tables(spark, tables_dir).transactions
-    with _LAKE_LOCK:
+
+    def catch_up(p, source):
+        _run(p.start_bronze(source.change_records_stream()))
         _run(p.start_current(txns))
-    return p.current(txns)
+
+    return _caught_up(spark, tables_dir, catch_up).current(txns)
 
 
 def gold_over_current(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,6 +132,15 @@ def gold_over_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     return gold.summary_over_current(silver_current_backfill(spark, tables_dir))
 
 
+def alerts_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One alert per transaction that a captured change made risky, from the whole pipeline over the change topic."""
+
+    def catch_up(p, source):
+        p.run_available(source.change_records_stream(), source.transactions, source.accounts)
+
+    return _caught_up(spark, tables_dir, catch_up).alerts()
+
+
 def alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transactions streamed through the alert rule into the alerts table."""
     t = tables(spark, tables_dir)

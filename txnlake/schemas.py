@@ -149,6 +149,18 @@ TRANSACTION_DEFAULTS = {
 ACCOUNT_DEFAULTS = {"balance": "0.00", "currency": "USD", "status": "active", "country": "USA"}
 PAYMENT_DEFAULTS = {"status": "initiated", "fee": "0.00"}
 FRAUD_FLAG_DEFAULTS = {"flagged_by": "system", "reviewed": False}
+COLUMN_DEFAULTS = {
+    "transactions": TRANSACTION_DEFAULTS,
+    "accounts": ACCOUNT_DEFAULTS,
+    "payments": PAYMENT_DEFAULTS,
+    "fraud_flags": FRAUD_FLAG_DEFAULTS,
+}
+LOAD_TIMES = {
+    "transactions": ["created_at"],
+    "accounts": ["created_at", "updated_at"],
+    "payments": ["created_at"],
+    "fraud_flags": ["created_at"],
+}
 
 
 class TableRules:

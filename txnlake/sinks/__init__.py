@@ -1,5 +1,6 @@
 """Writers: idempotent batch appends, table versions and keyed upserts."""
 
+from txnlake.sinks.keyed import KeyedTable
 from txnlake.sinks.tables import (
     append_batch,
     append_batches,
@@ -11,6 +12,7 @@ from txnlake.sinks.tables import (
 )
 
 __all__ = [
+    "KeyedTable",
     "append_batch",
     "append_batches",
     "complete_versions",

@@ -31,23 +31,32 @@ def append_batch(df: DataFrame, path: str, batch_id: int, partition_by=(), forma
     )
 
 
-def append_batches(df: DataFrame, path: str, sort_by=(), format: str = "parquet") -> None:
+def append_batches(df: DataFrame, path: str, partition_by=(), format: str = "parquet") -> None:
     """Append several batches at once; ``df`` carries a ``batch_id`` column.
 
     Each batch id present replaces all its earlier rows, so re-sending any
-    subset of batches leaves the table as if each was written once. A batch is
-    one partition; ``sort_by`` orders its rows, so that filters on those
-    columns skip most of a file.
+    subset of batches leaves the table as if each was written once. The table is
+    partitioned by batch and, within it, by ``partition_by``. New batches are
+    written together; a batch that the table has is replaced whole, so that no
+    partition outlives a retry that lacks it.
     """
-    (
-        df.hint("rebalance", "batch_id")
-        .sortWithinPartitions("batch_id", *sort_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(format)
-        .save(path)
-    )
+    files, folder = filesystem(df.sparkSession, path)
+    stored = {s.getPath().getName() for s in files.listStatus(folder)} if files.exists(folder) else set()
+    sent = [r.batch_id for r in df.select("batch_id").distinct().collect()] if stored else []
+    again = [b for b in sent if f"batch_id={b}" in stored]
+    for batch_id in again:
+        append_batch(df.filter(F.col("batch_id") == batch_id), path, batch_id, partition_by, format)
+    if not stored or len(sent) > len(again):
+        parts = ["batch_id", *partition_by]
+        (
+            df.filter(~F.col("batch_id").isin(again))
+            .hint("rebalance", *parts)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(*parts)
+            .format(format)
+            .save(path)
+        )
 
 
 def create_or_overwrite(df: DataFrame, path: str, partition_by=(), format: str = "parquet") -> None:

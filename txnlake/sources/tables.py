@@ -105,6 +105,18 @@ class SourceTables:
         path = f"{self.base_dir.rstrip('/')}/cdc_messages*.parquet"
         return read_table_stream(self.spark, path, schemas.CHANGE_RECORD_SCHEMA, options=opts)
 
+    def export_files(self) -> dict:
+        """Size and time of every file of the export that streams or stored states start from."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        found = {}
+        for name in ("cdc_messages*", "txns*", "accounts*"):
+            pattern = jvm.org.apache.hadoop.fs.Path(f"{self.base_dir.rstrip('/')}/{name}.parquet")
+            files = pattern.getFileSystem(conf)
+            for entry in files.globStatus(pattern) or []:
+                for status in files.listStatus(entry.getPath()):
+                    found[status.getPath().toString()] = (status.getLen(), status.getModificationTime())
+        return found
+
     def transactions_stream(self, options=None) -> DataFrame:
         path = f"{self.base_dir.rstrip('/')}/txns*.parquet"
         return read_table_stream(self.spark, path, schemas.TRANSACTIONS_SCHEMA, options=options)

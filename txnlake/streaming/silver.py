@@ -13,6 +13,7 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from txnlake import schemas
@@ -21,7 +22,7 @@ from txnlake.operators import cdc
 from txnlake.operators.cleaning import clean_stream_rows, enrich
 from txnlake.operators.evolution import with_defaults
 from txnlake.operators.relational import distinct_rows, join_dimension
-from txnlake.sinks import complete_versions, read_latest, write_version
+from txnlake.sinks import KeyedTable
 from txnlake.streaming.bronze import TXN_WIRE_FIELDS, _with_trigger
 
 LOG_COLUMNS = (
@@ -116,7 +117,13 @@ CURRENT_COLUMNS = (
     + ["device_fingerprint", "txn_channel", "txn_timestamp", "risk_tier", "is_large_transaction", "txn_hour",
        "txn_date", "is_after_hours", "is_weekend", "processed_at"]
 )
-STATE_EXTRA = ["device_fingerprint", "txn_channel", "__op", "__source_ts_ms", "kafka_offset"]
+STATE_EXTRA_FIELDS = [
+    *(T.StructField(n, t) for n, t in schemas.EVOLVED_TRANSACTION_FIELDS),
+    T.StructField("__op", T.StringType()),
+    T.StructField("__source_ts_ms", T.LongType()),
+    T.StructField("kafka_offset", T.LongType()),
+]
+STATE_EXTRA = [f.name for f in STATE_EXTRA_FIELDS]
 # State op of a newest change whose time does not parse: the pre-capture row shows through.
 UNUSABLE = "_unusable"
 
@@ -173,24 +180,15 @@ def change_state_rows(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Merge changes into stored state rows (delete and unusable markers included).
+def merge_state(state: DataFrame, incoming: DataFrame) -> DataFrame:
+    """State rows (delete and unusable markers included) after newer ones came in.
 
     Per id the row with the greatest (commit time, offset) wins, so an older
-    change never replaces a newer one, whatever order batches arrive in. Only
-    ids touched by the changes are re-ranked; every other stored row passes
-    through untouched (an anti join on the touched ids, broadcast when their
-    number is bounded), so a small batch does not re-sort the whole state.
+    change never replaces a newer one, whatever order batches arrive in.
     """
-    incoming = change_state_rows(changes)
-    touched = incoming.select("transaction_id").distinct()
-    stored = state.select(*TXN_FIELDS, *STATE_EXTRA)
-    untouched = join_dimension(stored, touched, "transaction_id", "left_anti")
-    affected = join_dimension(stored, touched, "transaction_id", "left_semi")
-    ranked = cdc.latest_per_key(
-        affected.unionByName(incoming), "transaction_id", [c for c in TXN_FIELDS + STATE_EXTRA if c != "transaction_id"]
-    ).select(*TXN_FIELDS, *STATE_EXTRA)
-    return untouched.unionByName(ranked)
+    both = state.select(*TXN_FIELDS, *STATE_EXTRA).unionByName(incoming)
+    newest = cdc.latest_per_key(both, "transaction_id", [c for c in TXN_FIELDS + STATE_EXTRA if c != "transaction_id"])
+    return newest.withColumn("txn_date", F.to_date("created_at"))
 
 
 def visible_rows(state: DataFrame, txns: DataFrame, now=None) -> DataFrame:
@@ -214,24 +212,23 @@ def visible_rows(state: DataFrame, txns: DataFrame, now=None) -> DataFrame:
     return enrich(cleaned, now=stamp, weekend=True).select(CURRENT_COLUMNS)
 
 
-def _state_before(spark: SparkSession, path: str, version: int):
-    earlier = [v for v in complete_versions(spark, path) if v < version]
-    return None if not earlier else spark.read.parquet(f"{path.rstrip('/')}/v={earlier[-1]:012d}").drop("txn_date")
+def current_state(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored state: one row per transaction, markers included, in files divided by ``txn_date``."""
+    wide = T.StructType([*schemas.struct_of(schemas.TRANSACTION_FIELDS).fields, *STATE_EXTRA_FIELDS])
+    return KeyedTable(spark, path, "transaction_id", wide.add("txn_date", T.DateType()), partition_by="txn_date")
 
 
 def advance_state(spark: SparkSession, txns: DataFrame, changes: DataFrame, path: str, version: int) -> None:
-    """Write state ``version`` = the newest earlier version (or the pre-capture
-    table) merged with ``changes``. Rewriting the same version (a retried batch)
-    gives the same table, and never touches the version it reads."""
-    previous = _state_before(spark, path, version)
-    state = _start_rows(txns) if previous is None else previous
-    merged = merge_state(state, changes).withColumn("txn_date", F.to_date("created_at"))
-    write_version(merged, path, version, partition_by=["txn_date"])
+    """Write state ``version`` = the version before it (or the pre-capture table) merged with ``changes``.
+
+    Only buckets that hold a changed transaction are read and rewritten.
+    """
+    current_state(spark, path).merge(version, change_state_rows(changes), merge_state, start=_start_rows(txns))
 
 
 def read_current(spark: SparkSession, path: str, txns: DataFrame):
     """Live rows of the newest complete state version (``None`` before the first)."""
-    state = read_latest(spark, path)
+    state = current_state(spark, path).read()
     return None if state is None else visible_rows(state.drop("txn_date"), txns)
 
 
