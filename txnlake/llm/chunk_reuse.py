@@ -100,6 +100,7 @@ def encode(docs: DataFrame, tokenizer: str, text_col: str = "text") -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [*texts.rows.columns, pa.array(ids, pa.binary())], [*texts.rows.schema.names, "ids"]
             )
+        chunks.words.forget()
 
     return kept.mapInArrow(run, out_schema)
 

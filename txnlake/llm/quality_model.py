@@ -136,7 +136,8 @@ def perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     def count(block, ids, flags, texts, given):
         if not given["members"]:
             return
-        mine = np.isin(np.array(ids, float), np.array(given["members"][0], float))
+        members = set(given["members"][0])
+        mine = np.array([i in members for i in ids], bool)
         for first, last, spelling in pieces(texts):
             grams, n = spelling.counts(mine[first:last])
             yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])

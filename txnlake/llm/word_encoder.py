@@ -5,23 +5,41 @@ from __future__ import annotations
 import numpy as np
 from tokenizers import Tokenizer
 
+ENTRY_BYTES = 250  # what a remembered stretch takes besides its text and ids
+
 
 class WordEncoder(dict):
     """Maps a stretch of text to the bytes of its ids (little-endian, 32 bits each).
 
     A stretch must begin and end where the tokenizer always splits. Stretches
-    and the pieces in them are remembered, `most` of each; when full, the memory
-    is emptied, so it never outgrows a worker.
+    and the pieces in them are remembered in about `most` bytes; when these are
+    full, the memory is emptied, so it never outgrows a worker. A task should
+    call `forget` when it is done, as its worker may go on to other work.
     """
 
-    def __init__(self, path: str, most: int = 700_000):
+    def __init__(self, path: str, most: int = 200_000_000):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces: dict[str, bytes] = {}
-        self.most = most
+        self.packed = [i.to_bytes(4, "little") for i in range(self.tokenizer.get_vocab_size())]
+        self.size, self.most = 0, most
+
+    def forget(self) -> None:
+        """Free the memory of stretches and pieces."""
+        self.clear()
+        self.pieces.clear()
+        self.size = 0
+
+    def piece(self, text: str) -> bytes:
+        """The ids of a piece, as the tokenizer's own splitting gives it."""
+        ids = self.pieces.get(text)
+        if ids is None:
+            ids = self.pieces[text] = b"".join([self.packed[t.id] for t in self.tokenizer.model.tokenize(text)])
+            self.size += len(text) + len(ids) + ENTRY_BYTES
+        return ids
 
     def has_special(self, text: str) -> bool:
         """Whether the text spells out an added token, which the library matches before all else."""
@@ -32,21 +50,14 @@ class WordEncoder(dict):
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= self.most:
-            self.clear()
-        if len(self.pieces) >= self.most:
-            self.pieces.clear()
+        if self.size >= self.most:
+            self.forget()
         normalizer = self.tokenizer.normalizer
         plain = normalizer.normalize_str(text) if normalizer else text
-        out = []
-        for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if plain else ():
-            ids = self.pieces.get(piece)
-            if ids is None:
-                ids = np.array([t.id for t in self.tokenizer.model.tokenize(piece)], "<u4").tobytes()
-                self.pieces[piece] = ids
-            out.append(ids)
-        self[text] = b"".join(out)
-        return self[text]
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(plain) if plain else ()
+        ids = self[text] = b"".join([self.piece(piece) for piece, _ in pieces])
+        self.size += len(text) + len(ids) + ENTRY_BYTES
+        return ids
 
 
 _ENCODERS: dict[str, WordEncoder] = {}
