@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlake.llm.chunk_reuse import encode
+from txnlake.llm.chunk_reuse import decode, encode
 from txnlake.llm.decontamination import contaminated
 from txnlake.llm.packed import stored
 from txnlake.llm.quality_model import classify
@@ -42,9 +42,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, as packed little-endian 32-bit integers."""
-    encoded = encode(docs.select("doc_id", "text"), tokenizer_file("word_bpe_49k.json"))
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    """Token ids of every document, as packed little-endian 32-bit integers, and the text that they decode to."""
+    tokenizer = tokenizer_file("word_bpe_49k.json")
+    encoded = decode(encode(docs.select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
+    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 
 STAGES = [
