@@ -8,7 +8,7 @@ column's declared default); a changed type is an error, never a silent cast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,6 +91,38 @@ def schema_drift(records: DataFrame, tables=None) -> DataFrame:
     )
 
 
+# How the variant reader names the JSON types; every other name is a number.
+JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
+
+
+def type_changes(records: DataFrame, tables=None) -> DataFrame:
+    """Fields that were sent with more than one JSON type, with the use of each type.
+
+    A field that turns from number to text would be read as NULL from then on.
+    Per (table_name, field_name, json_type): how many messages carry it and the
+    first and last commit. Nulls have no type. Declared and unknown fields both
+    count. The types of all fields are counted in one aggregate that tasks
+    combine before the shuffle.
+    """
+    routed = with_row_json(route_changes(records.filter(F.col("value").isNotNull()), tables)).filter(~F.col("is_corrupt"))
+    commit = F.from_json("row_json", "__source_ts_ms long")["__source_ts_ms"]
+    rows = routed.select("table_name", commit.alias("ms"), F.try_parse_json("row_json").alias("row"))
+    fields = rows.lateralJoin(rows.sparkSession.tvf.variant_explode(F.col("row").outer()))
+    kind = F.regexp_extract(F.schema_of_variant("value"), "^[A-Z]+", 0)
+    named = F.coalesce(*[F.when(kind == k, F.lit(v)) for k, v in JSON_TYPES.items()], F.lit("number"))
+    seen = (
+        fields.filter(kind != "VOID")
+        .groupBy("table_name", F.col("key").alias("field_name"), named.alias("json_type"))
+        .agg(
+            F.count(F.lit(1)).alias("message_count"),
+            F.timestamp_millis(F.min("ms")).alias("first_commit"),
+            F.timestamp_millis(F.max("ms")).alias("last_commit"),
+        )
+    )
+    types = F.count(F.lit(1)).over(Window.partitionBy("table_name", "field_name"))  # at most five rows each
+    return seen.withColumn("_types", types).filter("_types > 1").drop("_types")
+
+
 def fields_before_after(changes: DataFrame, cutover_ms) -> DataFrame:
     """Fields present only before or only after a cut-over commit time.
 
