@@ -13,8 +13,8 @@ class WordEncoder(dict):
 
     A stretch must begin and end where the tokenizer always splits. Stretches
     and the pieces in them are remembered in about `most` bytes; when these are
-    full, the memory is emptied, so it never outgrows a worker. A task should
-    call `forget` when it is done, as its worker may go on to other work.
+    full, the memory is emptied, so it never outgrows a worker. A worker keeps it
+    for later tasks, unless they call `forget`.
     """
 
     def __init__(self, path: str, most: int = 200_000_000):
