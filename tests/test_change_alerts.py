@@ -110,6 +110,15 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark):
     assert [tuple(r) for r in table.read().collect()] == [(7, "new")]
 
 
+def test_models_replace_those_of_the_last_run(spark, tmp_path):
+    for n in (2, 1):
+        txns_df(spark, [txn(i) for i in range(n)]).write.mode("overwrite").parquet(f"{tmp_path}/txns.parquet")
+        accounts_df(spark, [10]).write.mode("overwrite").parquet(f"{tmp_path}/accounts.parquet")
+        rows = {r.model: r.row_count for r in streams.publish_models(spark, str(tmp_path), f"{tmp_path}/marts").collect()}
+        assert rows["mart_fraud_metrics"] == rows["stg_transactions"] == n
+        assert spark.read.parquet(f"{tmp_path}/marts/mart_fraud_metrics").count() == n
+
+
 def test_a_file_exported_again_is_read_again(spark):
     root = tempfile.mkdtemp(prefix="export-")
     txns_df(spark, [txn(1)]).write.parquet(f"{root}/txns.parquet")

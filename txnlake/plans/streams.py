@@ -16,7 +16,7 @@ from txnlake.operators import alerts as al
 from txnlake.operators import marts, quality
 from txnlake.operators import staging
 from txnlake.plans.common import tables
-from txnlake.session import scratch_path
+from txnlake.session import checkpoint_root, scratch_path
 from txnlake.sinks import create_or_overwrite
 from txnlake.sources import changes as ch
 from txnlake.sources.ranged import read_in_stripes
@@ -181,13 +181,17 @@ def replay_dedup_watermark(spark: SparkSession, tables_dir: str, delay: str = "1
     return spark.read.schema(deduped.schema).parquet(f"{root}/replays")
 
 
-def publish_models(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Register the staging views and rebuild the three mart tables; one row per model."""
+def publish_models(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Register the staging views and rebuild the three mart tables; one row per model.
+
+    The marts are folders of ``target`` named after them, and each run replaces
+    them. Without ``target`` they last as long as the session's checkpoint folder.
+    """
     t = tables(spark, tables_dir)
     staging.stage_transactions(t.transactions).createOrReplaceTempView("stg_transactions")
     staging.stage_accounts(t.accounts).createOrReplaceTempView("stg_accounts")
     staged, accounts = spark.table("stg_transactions"), spark.table("stg_accounts")
-    root = scratch_path(spark, "models")
+    root = target or f"{checkpoint_root(spark)}/txnlake/models"
     built = {
         "mart_fraud_metrics": marts.fraud_metrics(staged),
         "mart_account_risk_profile": marts.account_risk_profile(staged, accounts),
