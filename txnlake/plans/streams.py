@@ -115,21 +115,29 @@ def large_ratio(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.large_ratio(_log_batch(spark, tables_dir))
 
 
-def silver_current_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current cleaned state of every live transaction: the pre-capture table
-    plus every captured change, brought up to date with the change topic."""
-    txns = tables(spark, tables_dir).transactions
+def _current_lake(spark: SparkSession, tables_dir: str) -> Pipeline:
+    """The session's pipeline with the live transaction state caught up."""
 
     def catch_up(p, source):
         _run(p.start_bronze(source.change_records_stream()))
-        _run(p.start_current(txns))
+        _run(p.start_current(source.transactions))
+
+    return _caught_up(spark, tables_dir, catch_up)
+
 
-    return _caught_up(spark, tables_dir, catch_up).current(txns)
+def silver_current_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current cleaned state of every live transaction: the pre-capture table
+    plus every captured change, brought up to date with the change topic."""
+    txns = tables(spark, tables_dir).transactions
+    return _current_lake(spark, tables_dir).current(txns)
 
 
 def gold_over_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per minute and risk tier over the live state (updated transactions count once)."""
-    return gold.summary_over_current(silver_current_backfill(spark, tables_dir))
+    """Per minute and risk tier over the live state (updated transactions count once).
+
+    The summary is stored: each merge of changes corrects only the keys whose transactions it moved.
+    """
+    return _current_lake(spark, tables_dir).current_summary()
 
 
 def alerts_from_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -243,11 +243,22 @@ def backfill_silver_current(spark: SparkSession, txns: DataFrame, changes: DataF
     return read_current(spark, path, txns)
 
 
-def start_current_state(bronze_stream: DataFrame, txns: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
-    """Keep ``silver_current`` up to date from the Bronze stream, one version per batch."""
+def start_current_state(
+    bronze_stream: DataFrame, txns: DataFrame, path: str, checkpoint: str, trigger=None, follow=None
+) -> StreamingQuery:
+    """Keep ``silver_current`` up to date from the Bronze stream, one version per batch.
+
+    ``follow(before, after, batch_id)`` is called after each merge with the live
+    rows of the rewritten buckets as they were and as they are. A retried batch
+    calls it again with the same rows.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        advance_state(batch.sparkSession, txns, changes_from_bronze(batch), path, batch_id + 1)
+        spark, version = batch.sparkSession, batch_id + 1
+        advance_state(spark, txns, changes_from_bronze(batch), path, version)
+        if follow is not None:
+            before, after = current_state(spark, path).rewritten(version)
+            follow(visible_rows(before.drop("txn_date"), txns), visible_rows(after.drop("txn_date"), txns), batch_id)
 
     writer = bronze_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _with_trigger(writer, trigger).start()
