@@ -147,6 +147,13 @@ def stored(frame: DataFrame, label: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def bucketed(frame: DataFrame, shards: int, label: str) -> tuple[str, str]:
+    """Write a table of blocks so that joins on `block` leave it in place: its name and folder."""
+    name, path = f"{label}_{uuid.uuid4().hex}", scratch_path(frame.sparkSession, label)
+    frame.write.option("path", path).option("compression", "none").bucketBy(shards, "block").saveAsTable(name)
+    return name, path
+
+
 def total_counts(asked: DataFrame) -> tuple[DataFrame, list[int]]:
     """Sum the `counts` that blocks sent per key, and answer each block with the totals.
 

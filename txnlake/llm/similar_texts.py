@@ -6,7 +6,9 @@
 2. Equal sets are reduced to one representative.
 3. Two linked texts share one of their rarest shingles. Texts are grouped along
    these, and large groups are split into pairs of parts.
-4. Within a part, each text merges the short inverted lists of its shingles and
+4. Only then are the shingles of grouped texts sent to where they are searched;
+   up to here they stay in the blocks that they came from.
+5. Within a part, each text merges the short inverted lists of its shingles and
    probes the long ones only for texts that are still possible (DivideSkip).
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlake.llm.components import connected_components
-from txnlake.llm.packed import Blocks, answered, questions, stored, total_counts
+from txnlake.llm.packed import Blocks, answered, bucketed, questions, stored, total_counts
 from txnlake.llm.text import Texts, grams, mix, word_keys
 
 WORDS = 5
@@ -49,11 +51,16 @@ def least_shared(size):
     return -(-PERCENT * size // 100)
 
 
-def shared_shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Per text: `id`, `size`, `set_key` (equal for equal sets; null if empty), and `shared`.
+SETS = "block bigint, ids array<bigint>, sizes array<bigint>, set_keys array<bigint>, ends array<bigint>, shared binary"
 
-    `shared` holds the keys of the shingles that other texts have too, rarest
-    first. It is null if they are too few for any link.
+
+def shared_shingles(docs: DataFrame, id_col: str, text_col: str) -> tuple[str, str]:
+    """Store one row per block of documents with the sets of its texts: the table's name and folder.
+
+    Per text it has the id, the number of shingles, and a key that equal sets
+    have in common (null if empty). `shared` holds, one text after the other, the
+    keys of the shingles that other texts have too, rarest first. `ends` says
+    where each text's keys end; texts with too few of them for any link have none.
     """
     blocks = Blocks(docs, id_col, text_col)
     shards = blocks.shards
@@ -73,22 +80,24 @@ def shared_shingles(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(keys), dtype=np.uint64)])
         set_key = mix(sums[edges[1:]] - sums[edges[:-1]]).astype(np.int64)
         common = np.bincount(owner[texts_with > 1], minlength=n)
-        shared = [None] * n
+        shared, lengths = [], np.zeros(n, np.int64)
         for i in np.flatnonzero((common >= least_shared(size)) & (size > 0)):
             own, spread = keys[edges[i] : edges[i + 1]], texts_with[edges[i] : edges[i + 1]]
             own, spread = own[spread > 1], spread[spread > 1]
-            shared[i] = own[np.argsort(spread, kind="stable")].tobytes()
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array(ids, pa.int64()),
-                pa.array(size),
-                pa.array(set_key, mask=size == 0),
-                pa.array(shared, pa.binary()),
-            ],
-            ["id", "size", "set_key", "shared"],
+            shared.append(own[np.argsort(spread, kind="stable")].tobytes())
+            lengths[i] = len(own)
+        yield pa.RecordBatch.from_pydict(
+            {
+                "block": pa.array([block], pa.int64()),
+                "ids": pa.array([ids], pa.list_(pa.int64())),
+                "sizes": pa.array([size], pa.list_(pa.int64())),
+                "set_keys": pa.array([pa.array(set_key, mask=size == 0).to_pylist()], pa.list_(pa.int64())),
+                "ends": pa.array([np.cumsum(lengths)], pa.list_(pa.int64())),
+                "shared": pa.array([b"".join(shared)], pa.binary()),
+            }
         )
 
-    result = stored(blocks.map(sets, "id bigint, size bigint, set_key bigint, shared binary", spread=spread), "sets")
+    result = bucketed(blocks.map(sets, SETS, spread=spread), blocks.shards, "sets")
     blocks.close()
     return result
 
@@ -130,8 +139,35 @@ def search(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray]) -> list[t
     return links
 
 
-def link_groups(texts: DataFrame) -> DataFrame:
-    """Links (`a`, `b`) that connect all linked texts among distinct sets (`id`, `size`, `shared`)."""
+def at_places(sets: DataFrame, places: DataFrame, schema: str) -> DataFrame:
+    """`id`, `size`, `shared` and the further columns of `places` for the texts at `places` (`block`, `at`).
+
+    `schema` is that of the result. The places go to the blocks, not the other way round.
+    """
+    more = [c for c in places.columns if c not in ("block", "at")]
+    asked = places.groupBy("block").agg(F.collect_list(F.struct("at", *more)).alias("asked"))
+
+    def fetch(batches):
+        for batch in batches:
+            for row in range(batch.num_rows):
+                ids, sizes, ends = (batch.column(c)[row].values.to_numpy() for c in ("ids", "sizes", "ends"))
+                keys = np.frombuffer(batch.column("shared")[row].as_py(), np.int64)
+                wanted = batch.column("asked")[row].values
+                at = wanted.field("at").to_numpy()
+                begins = np.concatenate([[0], ends[:-1]])
+                for some in np.array_split(np.arange(len(at)), len(at) // 1000 + 1):
+                    shared = [keys[begins[i] : ends[i]].tobytes() for i in at[some]]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids[at[some]]), pa.array(sizes[at[some]]), pa.array(shared, pa.binary())]
+                        + [wanted.field(c).take(pa.array(some)) for c in more],
+                        ["id", "size", "shared", *more],
+                    )
+
+    return sets.join(asked.hint("shuffle_hash"), "block").drop("block", "set_keys").mapInArrow(fetch, schema)
+
+
+def link_groups(sets: DataFrame, places: DataFrame) -> DataFrame:
+    """Links (`a`, `b`) that connect all linked texts among distinct sets, found at `places` (`id`, `block`, `at`)."""
 
     def rarest(batches):
         for batch in batches:
@@ -141,6 +177,7 @@ def link_groups(texts: DataFrame) -> DataFrame:
                 first = keys[: len(keys) - int(least_shared(size)) + 1]
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(first), i)), pa.array(first)], ["id", "key"])
 
+    texts = at_places(sets, places.select("block", "at"), "id bigint, size bigint, shared binary")
     posted = texts.mapInArrow(rarest, "id bigint, key bigint")
     heads = posted.groupBy("key").agg(F.min("id").alias("head"), F.max("id").alias("tail")).filter("head < tail")
     groups = connected_components(posted.join(heads, "key").select("id", "head"))
@@ -152,11 +189,12 @@ def link_groups(texts: DataFrame) -> DataFrame:
         F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1),
         lambda x: F.struct(F.least(x, "part").alias("low"), F.greatest(x, "part").alias("high")),
     )
+    found = placed.join(places, "id").select("block", "at", "group", "part", "parts")
     searched = (
-        placed.withColumn("pair", F.explode(meets))
+        at_places(sets, found, "id bigint, size bigint, shared binary, group bigint, part bigint, parts bigint")
+        .withColumn("pair", F.explode(meets))
         .filter("parts = 1 or pair.low < pair.high")
-        .select("id", "group", "pair")
-        .join(texts, "id")
+        .select("id", "size", "shared", "group", "pair")
     )
 
     def find(table: pa.Table) -> pa.Table:
@@ -175,14 +213,22 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     lower case, have a Jaccard similarity of 0.75 or more. Null and blank texts
     have no shingles and no links. Rows that repeat an id count as that one text.
     """
-    sets = shared_shingles(docs, id_col, text_col)
-    copies = sets.filter("shared is not null").groupBy("set_key").agg(F.min("id").alias("first"))
-    copies = stored(copies, "copies")
-    distinct = sets.join(copies.select(F.col("first").alias("id"), "set_key"), ["id", "set_key"])
-    distinct = distinct.select("id", "size", "shared").dropDuplicates(["id"])
-    linked = connected_components(link_groups(distinct)).withColumnRenamed("node", "first")
-    smallest = copies.join(linked, "first", "left").select("set_key", F.coalesce("component", "first").alias("component"))
-    return sets.join(smallest, "set_key", "left").select(
+    spark = docs.sparkSession
+    name, folder = shared_shingles(docs, id_col, text_col)
+    sets = spark.table(name)
+    plain = spark.read.schema(sets.schema).parquet(folder)
+    texts = plain.select("block", F.posexplode(F.arrays_zip("ids", "sizes", "set_keys", "ends")).alias("at", "t"), "ends")
+    begin = F.when(F.col("at") > 0, F.get("ends", F.col("at") - 1)).otherwise(0)
+    texts = texts.select(
+        "block", "at", F.col("t.ids").alias("id"), F.col("t.sizes").alias("size"), F.col("t.set_keys").alias("set_key"),
+        (F.col("t.ends") > begin).alias("can_link"),
+    )
+    copies = texts.filter("can_link").groupBy("set_key").agg(F.min(F.struct("id", "block", "at")).alias("first"))
+    copies = stored(copies.select("set_key", "first.*"), "copies")
+    linked = connected_components(link_groups(sets, copies.drop("set_key"))).withColumnRenamed("node", "id")
+    spark.sql(f"DROP TABLE {name}")
+    smallest = copies.join(linked, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
+    return texts.join(smallest, "set_key", "left").select(
         F.col("id").alias("doc_id"), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )
 
