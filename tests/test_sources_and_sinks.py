@@ -13,7 +13,7 @@ from txnlake import schemas
 from txnlake.operators import alerts
 from txnlake.operators.evolution import SchemaChangeError, schema_diff, widen
 from txnlake.sinks import read_latest, upsert, write_version
-from txnlake.sources.ranged import read_in_stripes, stripe_bounds, stripe_predicates
+from txnlake.sources.ranged import even_bounds, read_in_stripes, stripe_bounds, stripe_predicates
 from txnlake.sources.tables import SourceTables
 
 
@@ -57,3 +57,11 @@ def test_versions_never_overwrite_the_one_being_read(spark):
     got = {r.transaction_id: r.status for r in read_latest(spark, path).collect()}
     assert got == {1: "completed", 2: "failed", 3: "completed"}
     assert current.count() == 2  # version 1 is still intact
+
+
+def test_stripes_stay_even_with_clustered_ids(spark):
+    ids = [*range(9000), *range(10**9, 10**9 + 900), *range(10**12, 10**12 + 100)]
+    df = spark.createDataFrame([(i,) for i in ids], "id long")
+    predicates = stripe_predicates("id", even_bounds(df, "id", 8))
+    counts = [df.filter(p).count() for p in predicates]
+    assert sum(counts) == len(ids) and max(counts) <= 2 * len(ids) / 8

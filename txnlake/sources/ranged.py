@@ -28,9 +28,10 @@ def stripe_predicates(column: str, bounds: list) -> list:
     return preds
 
 
-def key_bounds(df: DataFrame, column: str):
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    return row.lo, row.hi
+def even_bounds(df: DataFrame, column: str, n: int) -> list:
+    """Inner boundaries of ``n`` stripes with about equally many rows each, however the keys are clustered."""
+    cuts = df.approxQuantile(column, [i / n for i in range(1, n)], 1 / (8 * n)) if n > 1 else []
+    return sorted({int(cut) for cut in cuts})
 
 
 def read_source_table(
@@ -56,10 +57,7 @@ def read_in_stripes(df: DataFrame, column: str, num_partitions: int) -> DataFram
     Each stripe is a filtered scan whose predicate reaches the file reader, so
     row groups outside the stripe are skipped.
     """
-    lo, hi = key_bounds(df, column)
-    if lo is None:
-        return df
-    preds = stripe_predicates(column, stripe_bounds(int(lo), int(hi), num_partitions))
+    preds = stripe_predicates(column, even_bounds(df, column, num_partitions))
     parts = [df.filter(F.expr(p)) for p in preds]
     out = parts[0]
     for p in parts[1:]:
