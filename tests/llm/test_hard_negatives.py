@@ -48,6 +48,19 @@ def test_equals_scores_of_all_pairs(spark, monkeypatch, shard_rows, block_anchor
     assert {tuple(r) for r in got} == expected
 
 
+def test_is_whole_when_blocks_and_shards_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SHARD_ROWS", 70)
+    monkeypatch.setattr(hard_negatives, "BLOCK_ANCHORS", 11)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        got = hard_negatives.mine(spark.createDataFrame(vectors(), SCHEMA), F.col("id") % 5 == 0).collect()
+    finally:
+        spark.conf.set(merging, before)
+    assert {tuple(r) for r in got} == brute_force(vectors(), lambda i: i % 5 == 0)
+
+
 def test_reads_only_the_heads_of_the_lists_when_they_decide(monkeypatch):
     rng = np.random.default_rng(1)
     rows = rng.normal(0, 1, (5000, 3)).round(3) * 1000

@@ -95,7 +95,8 @@ def search(anchors: DataFrame, rows: DataFrame, function, schema: str) -> DataFr
     blocks, shards = anchors.count() // BLOCK_ANCHORS + 1, rows.count() // SHARD_ROWS + 1
 
     def dealt(frame: DataFrame, own: str, n: int, other: str, m: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("id"), F.lit(n)).alias(own)
+        # Both sides number parts as int: rows of a long and an int key are sent to different tasks.
+        part = F.pmod(F.xxhash64("id"), F.lit(n)).cast("int").alias(own)
         return frame.select("*", part, F.explode(F.sequence(F.lit(0), F.lit(m - 1))).alias(other))
 
     left, right = dealt(anchors, "block", blocks, "shard", shards), dealt(rows, "shard", shards, "block", blocks)
