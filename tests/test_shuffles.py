@@ -37,3 +37,11 @@ def test_scans_hold_no_rows_to_look_for_copies(spark, monkeypatch, job):
     below = [after for line, after in zip(lines, lines[1:]) if re.search(KEYED_BY_ID, line)]
     assert below
     assert all("HashAggregate" in line or BY_ID in line for line in below)
+
+
+def test_comparing_copies_groups_by_no_wide_column(spark):
+    source = spark.range(50).withColumn("note", F.lit("made up for the test"))
+    copy = source.filter("id <> 7").withColumn("note", F.when(F.col("id") == 9, "other").otherwise(F.col("note")))
+    found = copy_differences(source, copy, "id")
+    assert {tuple(r) for r in found.collect()} == {(7, "missing"), (9, "changed")}
+    assert not [keys for keys in re.findall(r"Aggregate\(keys=\[(.*?)\]", plan(found)) if "note" in keys]

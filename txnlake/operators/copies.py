@@ -20,11 +20,15 @@ def _range_of(key: str, width: int) -> Column:
     return F.floor(F.col(key) / width).alias("_range")
 
 
+def _row_hash(df: DataFrame, *seed: Column) -> Column:
+    """A hash of all columns by name."""
+    values = [F.col(c) for c in sorted(df.columns)]
+    return F.xxhash64(*seed, *values, *[v.isNull() for v in values])  # the hash skips NULLs, so their places are hashed as well
+
+
 def range_checksums(df: DataFrame, key: str, width: int = KEYS_PER_RANGE) -> DataFrame:
     """Rows and a checksum for each range of ``width`` keys, whatever order the rows are stored in."""
-    values = [F.col(c) for c in sorted(df.columns)]
-    marked = values + [v.isNull() for v in values]  # the hash skips NULLs, so their places are hashed as well
-    row_hash = F.xxhash64(*marked).cast("decimal(20,0)")
+    row_hash = _row_hash(df).cast("decimal(20,0)")
     return df.groupBy(_range_of(key, width)).agg(F.count(F.lit(1)).alias("_rows"), F.sum(row_hash).alias("_sum"))
 
 
@@ -43,24 +47,29 @@ def copy_differences(source: DataFrame, copy: DataFrame, key: str, width: int =
     ``repeated``: the copy has it more than once; ``changed``: a column differs,
     NULL being equal to NULL. ``key`` is an integer column without NULLs, and
     the source holds each key once.
+
+    Rows of suspect ranges are compared by two 64-bit hashes, so the shuffle
+    carries a few numbers for each row, however wide the table is.
     """
     checkpoint_root(source.sparkSession)
     ranges = differing_ranges(source, copy, key, width).checkpoint()
     sides = []
     for df, in_copy in ((source, 0), (copy.select(source.columns), 1)):
         suspects = join_dimension(df.withColumn("_range", _range_of(key, width)), ranges, "_range", "left_semi")
-        sides.append(suspects.drop("_range").withColumn("_in_copy", F.lit(in_copy)))
-    versions = sides[0].unionByName(sides[1]).groupBy(*source.columns).agg(
-        F.sum(1 - F.col("_in_copy")).alias("_s"), F.sum("_in_copy").alias("_c")
-    )
-    per_key = versions.groupBy(key).agg(
-        F.sum("_s").alias("_s"), F.sum("_c").alias("_c"), count_if(F.col("_s") != F.col("_c")).alias("_unequal")
+        hashes = [_row_hash(df).alias("_h1"), _row_hash(df, F.lit(1)).alias("_h2")]
+        sides.append(suspects.select(key, *hashes, F.lit(in_copy).alias("_in_copy")))
+    # The hashes of two equal rows cancel out.
+    per_key = sides[0].unionByName(sides[1]).groupBy(key).agg(
+        count_if(F.col("_in_copy") == 0).alias("_s"),
+        count_if(F.col("_in_copy") == 1).alias("_c"),
+        F.bit_xor("_h1").alias("_h1"),
+        F.bit_xor("_h2").alias("_h2"),
     )
     difference = (
         F.when(F.col("_c") == 0, "missing")
         .when(F.col("_s") == 0, "extra")
         .when(F.col("_c") > 1, "repeated")
-        .when(F.col("_unequal") > 0, "changed")
+        .when((F.col("_h1") != 0) | (F.col("_h2") != 0), "changed")
     )
     return per_key.select(key, difference.alias("difference")).filter("difference is not null")
 
