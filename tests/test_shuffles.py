@@ -45,3 +45,8 @@ def test_comparing_copies_groups_by_no_wide_column(spark):
     found = copy_differences(source, copy, "id")
     assert {tuple(r) for r in found.collect()} == {(7, "missing"), (9, "changed")}
     assert not [keys for keys in re.findall(r"Aggregate\(keys=\[(.*?)\]", plan(found)) if "note" in keys]
+
+
+def test_merging_the_current_state_shuffles_rows_once(spark):
+    start = silver._start_rows(tables(spark, data_dir("sf0.001")).transactions)
+    assert plan(silver.merge_state(start, start)).count("Exchange") == 1
