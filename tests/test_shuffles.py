@@ -26,6 +26,7 @@ def plan(df: DataFrame) -> str:
     "job",
     [
         quality.check_constraints_txns,
+        changes.snapshot_as_changes,
     ],
 )
 def test_scans_hold_no_rows_to_look_for_copies(spark, monkeypatch, job):
