@@ -28,6 +28,7 @@ def plan(df: DataFrame) -> str:
         quality.check_constraints_txns,
         changes.snapshot_as_changes,
         reports.mart_fraud_metrics,
+        reports.stage_transactions,
     ],
 )
 def test_scans_hold_no_rows_to_look_for_copies(spark, monkeypatch, job):
