@@ -50,6 +50,13 @@ def test_comparing_copies_groups_by_no_wide_column(spark):
     assert not [keys for keys in re.findall(r"Aggregate\(keys=\[(.*?)\]", plan(found)) if "note" in keys]
 
 
+def test_published_models_remove_copies_once(spark, monkeypatch):
+    written, write = [], streams.create_or_overwrite
+    monkeypatch.setattr(streams, "create_or_overwrite", lambda df, path: written.append(plan(df)) or write(df, path))
+    streams.publish_models(spark, data_dir("sf0.001"))
+    assert sum(BY_ID in p for p in written) == 1
+
+
 def test_merging_the_current_state_shuffles_rows_once(spark):
     start = silver._start_rows(tables(spark, data_dir("sf0.001")).transactions)
     assert plan(silver.merge_state(start, start)).count("Exchange") == 1
