@@ -29,6 +29,7 @@ def plan(df: DataFrame) -> str:
         changes.snapshot_as_changes,
         reports.mart_fraud_metrics,
         reports.stage_transactions,
+        models.fraud_model_scores,
     ],
 )
 def test_scans_hold_no_rows_to_look_for_copies(spark, monkeypatch, job):
