@@ -61,3 +61,15 @@ def test_published_models_remove_copies_once(spark, monkeypatch):
 def test_merging_the_current_state_shuffles_rows_once(spark):
     start = silver._start_rows(tables(spark, data_dir("sf0.001")).transactions)
     assert plan(silver.merge_state(start, start)).count("Exchange") == 1
+
+
+def test_applying_changes_shuffles_the_table_once(spark):
+    t = tables(spark, data_dir("sf0.001")).transactions
+    news = t.withColumns({"__op": F.lit("u"), "__source_ts_ms": F.lit(1), "kafka_offset": F.lit(1)})
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = plan(cdc.apply_changes(distinct_rows(t), news, "transaction_id", t.columns))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert merged.count("Exchange") == 3  # the table, and the newest changes to leave out and to add
