@@ -63,6 +63,16 @@ def test_merging_the_current_state_shuffles_rows_once(spark):
     assert plan(silver.merge_state(start, start)).count("Exchange") == 1
 
 
+def test_storing_the_current_state_shuffles_rows_once(spark, monkeypatch, tmp_path):
+    frame, written = type(spark.range(1)), []
+    write = frame.write
+    monkeypatch.setattr(frame, "write", property(lambda df: written.append(plan(df)) or write.fget(df)))
+    txns = tables(spark, data_dir("sf0.001")).transactions
+    silver.advance_state(spark, txns, changes._txn_changes(spark, data_dir("sf0.001")), str(tmp_path), 1)
+    rows, _ = written  # the second is the index
+    assert rows.split("InMemoryTableScan")[0].count("Exchange") == 1
+
+
 def test_applying_changes_shuffles_the_table_once(spark):
     t = tables(spark, data_dir("sf0.001")).transactions
     news = t.withColumns({"__op": F.lit("u"), "__source_ts_ms": F.lit(1), "kafka_offset": F.lit(1)})
