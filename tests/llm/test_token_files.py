@@ -27,3 +27,12 @@ def test_memory_is_bounded_in_bytes():
         assert sum(len(k) + len(v) for k, v in words.items()) < 250_000
     words.forget()
     assert not words and not words.pieces
+
+
+def test_latin_words_are_encoded_without_the_library_splitting_them():
+    words = WordEncoder(tokenizer_file("byte_bpe_50k.json"))
+    library, words.tokenizer = words.tokenizer, None
+    text = " it's  Écou,tez 12'll\tA\x1cb!? "
+    for stretch in (text, " plain", "\x7f'", "'velvet", ""):
+        expected = library.encode(stretch, add_special_tokens=False).ids
+        assert np.frombuffer(words[stretch], "<u4").tolist() == expected, repr(stretch)

@@ -86,8 +86,10 @@ def encode_text(text: str, words) -> bytes:
         return words.whole(text)
     if LONE_BLANK.search(text):
         return words[text] if len(text) < 200 else words.whole(text)
-    first, *rest = text.split(" ")
-    return words[first] + b"".join([words[" " + w] for w in rest])
+    if "\0" in text:
+        first, *rest = text.split(" ")
+        return words[first] + b"".join([words[" " + w] for w in rest])
+    return b"".join(map(words.__getitem__, text.replace(" ", "\0 ").split("\0")))  # each word with the blank before it
 
 
 def write_token_files(
