@@ -10,6 +10,7 @@ toxic words are on average; one that merely resembles an insult isn't enough.
 from __future__ import annotations
 
 import string
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -58,10 +59,67 @@ def own_kernel(a: np.ndarray) -> np.ndarray:
     return np.maximum(subsequence_kernel(a, a), 1e-12)
 
 
+def normalised(between: np.ndarray, own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Kernel values as similarities from 0 to 1; chance matches come out near 0."""
+    return (between / np.sqrt(own[:, None] * others)) ** POWER
+
+
+def places(width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the letters of every subsequence stand in a word, one row per letter, and the subsequence's weight."""
+    at = np.array([*combinations(range(width), LENGTH)], int).reshape(-1, LENGTH).T
+    return at, np.float32(DECAY) ** (at[-1] - at[0] + 1).astype(np.float32)
+
+
+class Subsequences(NamedTuple):
+    """All subsequences of some words, so that other words are compared with all of these at once.
+
+    The kernel is a sum over shared subsequences. Most of a word's occur in none
+    of these words and cost no more than the lookup that tells.
+    """
+
+    letters: np.ndarray  # sorted code points
+    steps: list[np.ndarray]  # per letter of a subsequence: the next node by node and letter, 0 for none
+    weights: np.ndarray  # of each last node in every word
+
+    @classmethod
+    def of(cls, codes: np.ndarray) -> Subsequences:
+        letters = np.unique(codes[codes > 0])
+        at, decay = places(codes.shape[1])
+        word, which = np.nonzero((codes[:, at] > 0).all(1))
+        node, steps = np.ones(len(word), int), []
+        for row in at:
+            letter = np.searchsorted(letters, codes[word, row[which]]) + 1
+            known, following = np.unique(node * (len(letters) + 1) + letter, return_inverse=True)
+            step = np.zeros((int(node.max(initial=1)) + 1, len(letters) + 1), np.int32)
+            step.ravel()[known] = np.arange(1, len(known) + 1)
+            node = following + 1
+            steps.append(step)
+        weights = np.zeros((int(node.max(initial=0)) + 1, len(codes)), np.float32)
+        np.add.at(weights, (node, word), decay[which])
+        return cls(letters, steps, weights)
+
+    def kernel(self, codes: np.ndarray) -> np.ndarray:
+        """The kernel of each word with these words, not normalised; a few words at a time to bound memory."""
+        at, decay = places(codes.shape[1])
+        letter = np.searchsorted(self.letters, codes)
+        letter = np.where(np.append(self.letters, 0)[letter] == codes, letter + 1, 0) * (codes > 0)
+        n, out = len(self.weights), np.zeros((len(codes), self.weights.shape[1]), np.float32)
+        few = max(1, 500_000 // max(n, at.shape[1]))
+        for i in range(0, len(codes), few):
+            some = letter[i : i + few].T.astype(np.int32)
+            node = np.int32(1)
+            for step, row in zip(self.steps, at):
+                node = step.ravel()[node * np.int32(step.shape[1]) + some[row]]
+            node += np.arange(some.shape[1], dtype=np.int32) * np.int32(n)
+            found = np.bincount(node.ravel(), np.repeat(decay, some.shape[1]), some.shape[1] * n)
+            out[i : i + few] = found.reshape(-1, n).astype(np.float32) @ self.weights
+        return out
+
+
 class ToxicityModel(NamedTuple):
     """Landmarks, the machine's weights for them, and how its margins become scores."""
 
-    landmarks: np.ndarray
+    landmarks: Subsequences
     sizes: np.ndarray
     weights: np.ndarray
     bias: float
@@ -72,17 +130,17 @@ class ToxicityModel(NamedTuple):
     def of(cls, landmarks: list[str]) -> ToxicityModel:
         """A model that isn't trained yet."""
         codes = encode_words(landmarks)
-        return cls(codes, own_kernel(codes), np.zeros(len(landmarks)), 0.0, 0.0, 1.0)
+        return cls(Subsequences.of(codes), own_kernel(codes), np.zeros(len(landmarks)), 0.0, 0.0, 1.0)
 
     def similarities(self, words: list[str]) -> np.ndarray:
         """Normalised kernel of each word with the landmarks, a few words at a time to bound memory."""
-        out = [np.zeros((0, len(self.landmarks)), np.float32)]
-        step = max(1, 20_000 // max(len(self.landmarks), 1))
-        for i in range(0, len(words), step):
-            codes = encode_words(words[i : i + step])
-            between = subsequence_kernel(codes[:, None], self.landmarks[None])
-            out.append((between / np.sqrt(own_kernel(codes)[:, None] * self.sizes)) ** POWER)
-        return np.concatenate(out)
+        out = np.zeros((len(words), len(self.sizes)), np.float32)
+        order = np.argsort([len(w) for w in words], kind="stable")  # alike lengths share little padding
+        for i in range(0, len(words), 4000):
+            some = order[i : i + 4000]
+            codes = encode_words([words[k] for k in some])
+            out[some] = normalised(self.landmarks.kernel(codes), own_kernel(codes), self.sizes)
+        return out
 
     def margins(self, words: list[str]) -> np.ndarray:
         """Signed distance of each word from the boundary; positive is toxic."""
@@ -91,7 +149,11 @@ class ToxicityModel(NamedTuple):
 
 def diverse(words: list[str], most: int, near: float = 0.1) -> list[str]:
     """Up to `most` words that together stand for all, by pivoted Cholesky decomposition of their kernel."""
-    grid = ToxicityModel.of(words).similarities(words).astype(float)
+    codes = encode_words(words)
+    own = own_kernel(codes)
+    parts = [slice(i, i + 50) for i in range(0, len(words), 50)]  # to bound memory
+    grid = [normalised(subsequence_kernel(codes[p, None], codes[None]), own[p], own) for p in parts]
+    grid = np.concatenate(grid).astype(float)
     left, rows, chosen = np.diag(grid).copy(), [], []
     while len(chosen) < most and left.max() > near:
         i = int(left.argmax())
@@ -197,7 +259,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
     def margins(model, texts, words, first):
         """Of the words at `first`, from memory where possible."""
         keys = words.keys[first]
-        salt = mix(np.uint64([len(model.landmarks)]) + BASE + np.float64([model.bias]).view(np.uint64))[0]
+        salt = mix(np.uint64([len(model.sizes)]) + BASE + np.float64([model.bias]).view(np.uint64))[0]
         keys = (keys ^ salt).tolist()
         new = [i for i, k in enumerate(keys) if k not in _KNOWN]
         if len(_KNOWN) + len(new) > 1_500_000:
@@ -211,8 +273,7 @@ def score(docs: DataFrame, model: ToxicityModel | None, text_col: str = "text",
                 spelled.append(word[at : at + LONGEST])
                 owner.append(i)
         worst = np.full(len(keys), -np.inf)
-        order = np.argsort([len(s) for s in spelled], kind="stable")  # alike lengths share little padding
-        np.maximum.at(worst, np.array(owner, int)[order], model.margins([spelled[i] for i in order]))
+        np.maximum.at(worst, np.array(owner, int), model.margins(spelled))
         for i in new:
             _KNOWN[keys[i]] = float(worst[i])
         return np.array([_KNOWN[k] for k in keys])
