@@ -44,7 +44,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, as packed little-endian 32-bit integers, and the text that they decode to."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    encoded = decode(encode(docs.select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
+    # Stored in between, so that no task needs the memory of two Python workers at once.
+    encoded = decode(stored(encode(docs.select("doc_id", "text"), tokenizer).drop("text"), "ids"), tokenizer)
     return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids", "decoded")
 
 

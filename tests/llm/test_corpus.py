@@ -260,6 +260,24 @@ def test_quality_model_rejects_one_word_over_and_over(spark):
     assert sum(kept[i] for i in range(200)) >= 196
 
 
+def test_quality_counts_leave_a_block_once_per_n_gram(spark, monkeypatch):
+    counted, map_blocks = [], quality_model.Blocks.map
+
+    def watched(blocks, function, schema, **answers):
+        rows = map_blocks(blocks, function, schema, **answers)
+        if schema.startswith("gram"):
+            counted.append((rows.count(), rows.select("gram").distinct().count(), rows.agg(F.sum("n")).first()[0]))
+        return rows
+
+    monkeypatch.setattr(quality_model.Blocks, "map", watched)
+    text = "words made up for the test " * 60_000  # long texts are split into n-grams one by one
+    docs = spark.createDataFrame([(i, text) for i in range(3)], "doc_id long, text string").coalesce(1)
+    quality_model.perplexity(docs, docs.select("doc_id"))
+    [(rows, distinct, total)] = counted
+    assert rows == distinct
+    assert total == 3 * len(text)
+
+
 def test_empty_tables(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_rules.apply_rules(empty).count() == 0

@@ -129,7 +129,7 @@ def perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     members = stored(members.withColumn("shard", F.lit(0)), "members")
 
     def pieces(texts):
-        for first, last in runs(texts.offsets, 2_000_000):
+        for first, last in runs(texts.offsets, 1_000_000):
             at = texts.offsets[first : last + 1]
             yield first, last, Spelling(Texts(texts.rows, texts.data[at[0] : at[-1]], at - at[0]))
 
@@ -138,9 +138,10 @@ def perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
             return
         members = set(given["members"][0])
         mine = np.array([i in members for i in ids], bool)
-        for first, last, spelling in pieces(texts):
-            grams, n = spelling.counts(mine[first:last])
-            yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
+        grams, n = zip(*(spelling.counts(mine[first:last]) for first, last, spelling in pieces(texts)))
+        grams, which = np.unique(np.concatenate(grams), return_inverse=True)  # pieces share most n-grams
+        n = np.bincount(which, np.concatenate(n)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(grams.astype(np.int64)), pa.array(n)], ["gram", "n"])
 
     counts = blocks.map(count, "gram bigint, n bigint", members=members).groupBy("gram").agg(F.sum("n").alias("n"))
     model = by_shard(kneser_ney(counts), shards)
@@ -170,8 +171,11 @@ def perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
     )
 
     def rate(block, ids, flags, texts, given):
-        spellings = list(pieces(texts))
-        every = np.unique(np.concatenate([np.zeros(0, np.uint64), *(np.unique(s.grams) for _, _, s in spellings)]))
+        spellings = []  # of each piece its distinct n-grams, and their numbers in the order of the text
+        for first, last, s in pieces(texts):
+            grams = np.unique(s.grams)
+            spellings.append((first, last, s.size, grams, np.searchsorted(grams, s.grams).astype(np.int32)))
+        every = np.unique(np.concatenate([np.zeros(0, np.uint64), *(grams for _, _, _, grams, _ in spellings)]))
         keys, values = lookup_keys(every), answered(given["answers"], np.float32)
         chance = np.full(len(every), 1 / 256)
         for n in range(1, ORDER + 1):
@@ -181,14 +185,14 @@ def perplexity(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text
             chance = np.nan_to_num(seen, nan=0.0) + np.nan_to_num(weight, nan=1.0) * chance
         bits = np.log2(chance)
         out, n_bytes = np.full(len(ids), np.nan), np.zeros(len(ids), np.int64)
-        for first, last, s in spellings:
-            if not len(s.grams):
+        for first, last, size, grams, places in spellings:
+            if not len(places):
                 continue
-            some = np.flatnonzero(s.size)
-            begin = np.cumsum(s.size) - s.size
-            total = np.add.reduceat(bits[np.searchsorted(every, s.grams)], begin[some])
-            n_bytes[first:last] = s.size
-            out[first + some] = np.exp2(-total / s.size[some])
+            some = np.flatnonzero(size)
+            begin = np.cumsum(size) - size
+            total = np.add.reduceat(bits[np.searchsorted(every, grams)][places], begin[some])
+            n_bytes[first:last] = size
+            out[first + some] = np.exp2(-total / size[some])
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(n_bytes), pa.array(out, from_pandas=True)],
             ["id", "n_bytes", "perplexity"],
