@@ -43,6 +43,13 @@ def test_scans_hold_no_rows_to_look_for_copies(spark, monkeypatch, job):
     assert all("HashAggregate" in line or BY_ID in line for line in below)
 
 
+def test_refreshed_profiles_send_no_merged_transactions_by_id(spark, monkeypatch):
+    written, write = [], changes.write_version
+    monkeypatch.setattr(changes, "write_version", lambda df, *args: written.append(plan(df)) or write(df, *args))
+    changes.refresh_risk_profiles(spark, data_dir("sf0.001"))
+    assert BY_ID not in written[-1]
+
+
 def test_comparing_copies_groups_by_no_wide_column(spark):
     source = spark.range(50).withColumn("note", F.lit("made up for the test"))
     copy = source.filter("id <> 7").withColumn("note", F.when(F.col("id") == 9, "other").otherwise(F.col("note")))

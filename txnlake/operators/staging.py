@@ -38,14 +38,15 @@ STAGED_TRANSACTION_COLUMNS = [
 ]
 
 
-def stage_transactions(txns: DataFrame, columns=None) -> DataFrame:
+def stage_transactions(txns: DataFrame, columns=None, copies: bool = True) -> DataFrame:
     """One row per valid transaction (copies counted once).
 
     Keeps rows with both ids and ``0 < amount < 1,000,000``; fills merchant,
     city, device, country and category; lower-cases category and status; adds
     the timestamp's date, hour and weekday (Sunday 0). ``columns`` narrows the
     view to what a consumer reads, before copies are removed, so the shuffle
-    that removes them carries only those columns.
+    that removes them carries only those columns. Say ``copies=False`` of a table
+    that holds each transaction once: its rows then stay where they are.
     """
     valid = txns.filter(
         F.col("transaction_id").isNotNull()
@@ -75,7 +76,8 @@ def stage_transactions(txns: DataFrame, columns=None) -> DataFrame:
     wanted = STAGED_TRANSACTION_COLUMNS if columns is None else ["transaction_id"] + [
         c for c in STAGED_TRANSACTION_COLUMNS if c in columns and c != "transaction_id"
     ]
-    return distinct_rows(valid.select([exprs[c].alias(c) for c in wanted]))
+    staged = valid.select([exprs[c].alias(c) for c in wanted])
+    return distinct_rows(staged) if copies else staged
 
 
 def stage_accounts(accounts: DataFrame) -> DataFrame:

@@ -198,9 +198,10 @@ def refresh_risk_profiles(spark: SparkSession, tables_dir: str, target: str | No
     t = tables(spark, tables_dir)
     path = target or f"{checkpoint_root(spark)}/txnlake/marts/account_risk_profile"
 
-    def profile(txns, accounts):
-        return marts.account_risk_profile(stage_transactions(txns, marts.PROFILE_INPUT), stage_accounts(accounts))
+    def profile(txns, accounts, copies=True):
+        staged = stage_transactions(txns, marts.PROFILE_INPUT, copies)
+        return marts.account_risk_profile(staged, stage_accounts(accounts))
 
-    after = profile(apply_changes(spark, tables_dir), touch_updated_at(spark, tables_dir))
+    after = profile(apply_changes(spark, tables_dir), touch_updated_at(spark, tables_dir), copies=False)
     write_version(after, path, max(complete_versions(spark, path), default=0) + 1)
     return marts.risk_movement(profile(t.transactions, t.accounts), read_latest(spark, path))
