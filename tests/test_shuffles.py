@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir
 from txnlake.operators import cdc
 from txnlake.operators.copies import copy_differences
+from txnlake.operators import relational
 from txnlake.operators.relational import distinct_rows
 from txnlake.plans import changes, models, quality, reports, streams
 from txnlake.plans.common import tables
@@ -43,6 +44,15 @@ def test_scans_hold_no_rows_to_look_for_copies(spark, monkeypatch, job):
     assert all("HashAggregate" in line or BY_ID in line for line in below)
 
 
+def test_parts_of_large_tables_hold_a_fixed_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(relational, "LARGE_TABLE_ROWS", 1000, raising=False)
+    monkeypatch.setattr(relational, "ROWS_PER_PART", 100, raising=False)
+    ids = spark.range(2000).withColumnRenamed("id", "transaction_id")
+    once = distinct_rows(ids.union(ids))
+    assert once.count() == 2000
+    assert once.rdd.getNumPartitions() == 40
+
+
 def test_refreshed_profiles_send_no_merged_transactions_by_id(spark, monkeypatch):
     written, write = [], changes.write_version
     monkeypatch.setattr(changes, "write_version", lambda df, *args: written.append(plan(df)) or write(df, *args))
