@@ -7,9 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from txnlake.operators import cdc
+from txnlake.operators import cdc, relational
 from txnlake.operators.copies import copy_differences
-from txnlake.operators import relational
 from txnlake.operators.relational import distinct_rows
 from txnlake.plans import changes, models, quality, reports, streams
 from txnlake.plans.common import tables
@@ -100,3 +99,15 @@ def test_applying_changes_shuffles_the_table_once(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert merged.count("Exchange") == 3  # the table, and the newest changes to leave out and to add
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        reports.mart_fraud_metrics,
+    ],
+)
+def test_large_tables_are_searched_for_copies_in_fixed_parts(spark, monkeypatch, job):
+    monkeypatch.setattr(relational, "LARGE_TABLE_ROWS", 10)
+    monkeypatch.setattr(reports, "_publish", lambda spark, name, df, target=None: df)
+    assert "REPARTITION_BY_NUM" in plan(job(spark, data_dir("sf0.001")))
